@@ -21,13 +21,13 @@ STATIC_FIELDS = ["VesselName", "IMO", "CallSign", "VesselType", "Length", "Width
 
 # Validation checks in the order they are reported for a rejected row.
 REJECT_RULES = [
-    ("mmsi_missing", F.col("MMSI").isNull()),
-    ("mmsi_range", ~F.col("MMSI").between(MMSI_MIN, MMSI_MAX)),
-    ("time_missing", F.col("BaseDateTime").isNull()),
-    ("lat_missing", F.col("LAT").isNull()),
-    ("lon_missing", F.col("LON").isNull()),
-    ("lat_range", ~F.col("LAT").between(-90.0, 90.0)),
-    ("lon_range", ~F.col("LON").between(-180.0, 180.0)),
+    ("mmsi_missing", lambda: F.col("MMSI").isNull()),
+    ("mmsi_range", lambda: ~F.col("MMSI").between(MMSI_MIN, MMSI_MAX)),
+    ("time_missing", lambda: F.col("BaseDateTime").isNull()),
+    ("lat_missing", lambda: F.col("LAT").isNull()),
+    ("lon_missing", lambda: F.col("LON").isNull()),
+    ("lat_range", lambda: ~F.col("LAT").between(-90.0, 90.0)),
+    ("lon_range", lambda: ~F.col("LON").between(-180.0, 180.0)),
 ]
 
 
@@ -52,7 +52,8 @@ def validate_reports(raw: DataFrame) -> DataFrame:
 def reject_reason() -> Column:
     """The first validation check a report fails, NULL when it passes."""
     expr = None
-    for name, failed in REJECT_RULES:
+    for name, rule in REJECT_RULES:
+        failed = rule()
         expr = F.when(failed, F.lit(name)) if expr is None else expr.when(failed, F.lit(name))
     return expr
 

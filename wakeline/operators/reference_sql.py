@@ -1,0 +1,38 @@
+"""Plain-SQL statements of what some jobs compute, used to check them on other engines.
+
+The statements are written for DuckDB over the delivered tables registered as
+views under their own names.  Pieces are combined by wrapping one statement as
+a named common table expression of the next.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def statement(name: str) -> str:
+    """The text of ``sql/<name>.sql``."""
+    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+
+
+def over(inner: dict[str, str], outer: str) -> str:
+    """``outer`` with each ``name -> sql`` of ``inner`` bound as a CTE named ``name``."""
+    ctes = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in inner.items())
+    return f"WITH {ctes}\n{outer}"
+
+
+def cleaned_reports() -> str:
+    return statement("cleaned_reports")
+
+
+def anomaly_events() -> str:
+    return over({"cleaned": cleaned_reports()}, f"SELECT * FROM (\n{statement('anomaly_events')}\n)")
+
+
+def track_rows() -> str:
+    return over({"cleaned": cleaned_reports()}, f"SELECT * FROM (\n{statement('track_rows')}\n)")
+
+
+def vessel_tracks() -> str:
+    """Track rows kept in the track table (gap of at most 72 hours)."""
+    return over({"t": track_rows()}, "SELECT * FROM t WHERE gap_us IS NULL OR gap_us <= 259200000000")

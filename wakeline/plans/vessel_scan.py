@@ -32,7 +32,6 @@ DEFAULT_TARGET_ROWS = 2_000_000
 # Narrowest time slice, in microseconds.
 MIN_SEGMENT_MICROS = 1_000_000
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 _UNBOUNDED = Window.unboundedPreceding
 
 
@@ -59,7 +58,7 @@ def add_segments(
             .alias("_width"),
         )
     )
-    t_us = micros_between(_EPOCH, F.col(time_col))
+    t_us = micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time_col))
     return (
         df.join(F.broadcast(heavy), key, "left")
         .withColumn("_seg", F.coalesce(F.floor(t_us / F.col("_width")), F.lit(0)).cast("long"))
