@@ -89,15 +89,15 @@ def test_cog_jump_boundaries(spark, target_rows):
     t0 = dt.datetime(2020, 1, 1)
     s = dt.timedelta(seconds=1)
     rows = [
-        (t0, 0, 0, 1, 350), (t0 + 60 * s, 0, 0, 1, 10),            # 20 degrees the short way: no event
-        (t0 + 120 * s, 0, 0, 1, 0), (t0 + 180 * s, 0, 0, 1, 90),   # exactly 90: no event
-        (t0 + 240 * s, 0, 0, 1, 0), (t0 + 300 * s, 0, 0, 1, 90.01),  # event
-        (t0 + 600 * s, 0, 0, 1, 0), (t0 + 900 * s, 0, 0, 1, 180),  # 300 s apart: event
-        (t0 + 1500 * s, 0, 0, 1, 0), (t0 + 1801 * s, 0, 0, 1, 180),  # 301 s apart: no event
-        (t0 + 2400 * s, 0, 0, 1, 0), (t0 + 2460 * s, 0, 0, 1, None), (t0 + 2520 * s, 0, 0, 1, 180),  # NULL between
+        (t0, 0, 0, 1, 350), (t0 + 60 * s, 0, 0, 1, 10),                # 20 degrees the short way: no event
+        (t0 + 1000 * s, 0, 0, 1, 0), (t0 + 1060 * s, 0, 0, 1, 90),     # exactly 90: no event
+        (t0 + 2000 * s, 0, 0, 1, 0), (t0 + 2060 * s, 0, 0, 1, 90.01),  # event
+        (t0 + 3000 * s, 0, 0, 1, 0), (t0 + 3300 * s, 0, 0, 1, 180),    # 300 s apart: event
+        (t0 + 4000 * s, 0, 0, 1, 0), (t0 + 4301 * s, 0, 0, 1, 180),    # 301 s apart: no event
+        (t0 + 5000 * s, 0, 0, 1, 0), (t0 + 5060 * s, 0, 0, 1, None), (t0 + 5120 * s, 0, 0, 1, 180),  # NULL between
     ]
     got = sorted((r.position_timestamp, float(r.diff)) for r in A.cog_jump_events(_cleaned(spark, rows), target_rows=target_rows).collect())
-    assert got == [(t0 + 300 * s, 90.01), (t0 + 900 * s, 180.0)]
+    assert got == [(t0 + 2060 * s, 90.01), (t0 + 3300 * s, 180.0)]
 
 
 def test_reference_vectors(spark):
