@@ -105,7 +105,7 @@ def test_reference_vectors(spark):
 
     cases = [((0, 10), (0, 11), 111.319491, 111.194927), ((60, 10), (60, 11), 111.319491, 55.596934),
              ((40, -74), (41, -74), 146.399384, 111.194927), ((0, 179.5), (0, -179.5), 39963.697195, 111.194927)]
-    df = spark.createDataFrame([(a[0], a[1], b[0], b[1]) for a, b, _, _ in cases], "la1 double, lo1 double, la2 double, lo2 double")
+    df = spark.createDataFrame([tuple(map(float, (*a, *b))) for a, b, _, _ in cases], "la1 double, lo1 double, la2 double, lo2 double")
     out = df.select(mercator_km("la1", "lo1", "la2", "lo2").alias("m"), haversine_km("la1", "lo1", "la2", "lo2").alias("h")).collect()
     for r, (_, _, m, h) in zip(out, cases):
         assert abs(r.m - m) < 1e-5 and abs(r.h - h) < 1e-5
