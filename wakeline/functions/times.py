@@ -35,7 +35,11 @@ def report_time(text) -> Column:
 def request_time(text) -> Column:
     """Parse request-argument time text to UTC wall clock, NULL when it is not valid ISO 8601."""
     t = _c(text)
-    return F.when(t.rlike(ISO_REQUEST_TIME), F.try_to_timestamp(t)).cast("timestamp_ntz")
+    # Spark reads HH:MM only without a zone suffix; spell the seconds out.
+    full = F.regexp_replace(
+        t, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?\z", "$1:00$2"
+    )
+    return F.when(t.rlike(ISO_REQUEST_TIME), F.try_to_timestamp(full)).cast("timestamp_ntz")
 
 
 def request_time_ok(text) -> Column:

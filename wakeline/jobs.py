@@ -321,3 +321,198 @@ def top_reporting_vessels(spark: SparkSession, tables_dir: str, k: int = 20) ->
     return ranked.crossJoin(total).select(
         F.col("rank").cast("int"), "mmsi", "reports", (F.col("reports") / F.col("_total")).alias("share")
     )
+
+
+# ---------------------------------------------------------------- requests and display tracks
+
+from .operators import export as E  # noqa: E402
+from .operators import lookups as L  # noqa: E402
+from .operators import requests as Q  # noqa: E402
+from .operators import thinning as H  # noqa: E402
+
+# Request tables above this many rows are joined without broadcasting.
+BROADCAST_REQUEST_ROWS = 1_000_000
+
+
+def _requests(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    use_utc(spark)
+    return spark.read.parquet(table_path(tables_dir, name))
+
+
+def _maybe_broadcast(df: DataFrame) -> DataFrame:
+    """Broadcast ``df`` only after checking it is small."""
+    return F.broadcast(df) if df.count() <= BROADCAST_REQUEST_ROWS else df
+
+
+def request_argument_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every track and anomaly request with its first argument error (NULL when valid)."""
+    return Q.request_argument_errors(_requests(spark, tables_dir, "track_requests"), _requests(spark, tables_dir, "anomaly_requests"))
+
+
+def _matched_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    valid = _maybe_broadcast(Q.valid_track_requests(_requests(spark, tables_dir, "track_requests")))
+    return H.request_positions(valid, H.positions(cleaned_reports(spark, tables_dir)))
+
+
+def request_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid track request, every cleaned report of the vessel inside its inclusive bounds."""
+    return _matched_positions(spark, tables_dir).select("request_id", *H.POINT_COLUMNS)
+
+
+def _earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.earliest_request_positions(_matched_positions(spark, tables_dir))
+
+
+def earliest_request_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid track request, its first 5 x max_points in-window reports in track order."""
+    return _earliest(spark, tables_dir).select("request_id", "idx", *H.POINT_COLUMNS)
+
+
+def _display(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.display_tracks(_earliest(spark, tables_dir))
+
+
+def display_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid track request, the display track: capped, speed-filtered, thinned."""
+    return _display(spark, tables_dir)
+
+
+def _valid_track_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.valid_track_requests(_requests(spark, tables_dir, "track_requests")).select("request_id")
+
+
+def track_center(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid track request, the map centre of its display track ((0, 0) when empty)."""
+    paths = E.track_paths(_display(spark, tables_dir), "request_id")
+    return _valid_track_ids(spark, tables_dir).join(paths, "request_id", "left").select(
+        "request_id",
+        F.coalesce("points", F.lit(0)).cast("long").alias("points"),
+        F.coalesce("center_lat", F.lit(0.0)).alias("center_lat"),
+        F.coalesce("center_lon", F.lit(0.0)).alias("center_lon"),
+    )
+
+
+def track_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid track request, its display track as an ordered list of (lat, lon)."""
+    paths = E.track_paths(_display(spark, tables_dir), "request_id")
+    joined = _valid_track_ids(spark, tables_dir).join(paths, "request_id", "left")
+    empty = F.array().cast(paths.schema["path"].dataType)
+    return joined.select("request_id", F.coalesce("path", empty).alias("path"))
+
+
+def track_geojson_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each display-track point of each valid request as a GeoJSON Point feature."""
+    return E.point_features(_display(spark, tables_dir), ["request_id", "idx"])
+
+
+def track_geojson_collections(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One GeoJSON FeatureCollection per valid track request, written out one per line."""
+    coll = E.collections(_display(spark, tables_dir), "request_id", _valid_track_ids(spark, tables_dir))
+    path = _out(spark, out_dir, "track_collections")
+    coll.write.mode("overwrite").parquet(path)
+    stored = scan_table(spark, path)
+    E.write_lines(stored, "geojson", path + "_geojson")
+    return stored
+
+
+def speed_outlier_filter(spark: SparkSession, tables_dir: str, max_speed_kph: float = 200.0) -> DataFrame:
+    """Every vessel's whole cleaned track without reports unreachable at 200 km/h."""
+    return H.speed_outlier_filter(H.positions(cleaned_reports(spark, tables_dir)), max_speed_kph)
+
+
+def _fleet_thinned(spark: SparkSession, tables_dir: str, max_points: int) -> DataFrame:
+    filtered = H.speed_outlier_filter(H.positions(cleaned_reports(spark, tables_dir)))
+    return H.downsample_tracks(filtered, max_points)
+
+
+def downsample_fleet_tracks(spark: SparkSession, tables_dir: str, max_points: int = 2000) -> DataFrame:
+    """Every vessel's speed-filtered track thinned to at most max_points evenly spaced reports."""
+    return _fleet_thinned(spark, tables_dir, max_points)
+
+
+def fleet_track_paths(spark: SparkSession, tables_dir: str, max_points: int = 2000) -> DataFrame:
+    """Per vessel: thinned track as an ordered path, with point count and centre."""
+    return E.track_paths(_fleet_thinned(spark, tables_dir, max_points), "mmsi")
+
+
+def fleet_geojson_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_points: int = 2000) -> DataFrame:
+    """One GeoJSON FeatureCollection per vessel's thinned track, written out one per line."""
+    coll = E.collections(_fleet_thinned(spark, tables_dir, max_points), "mmsi")
+    path = _out(spark, out_dir, "fleet_collections")
+    coll.write.mode("overwrite").parquet(path)
+    stored = scan_table(spark, path)
+    E.write_lines(stored, "geojson", path + "_geojson")
+    return stored
+
+
+def fleet_position_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tracked vessel's latest position as a GeoJSON Point feature."""
+    return E.point_features(V.latest_position(track_table(spark, tables_dir)), ["mmsi"])
+
+
+# ---------------------------------------------------------------- anomaly lookups
+
+
+def _anomaly_matches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    valid = Q.valid_anomaly_requests(_requests(spark, tables_dir, "anomaly_requests"))
+    small = valid.count() <= BROADCAST_REQUEST_ROWS
+    return valid, L.match_anomalies(valid, anomaly_events(spark, tables_dir), small)
+
+
+def filter_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid anomaly request, every detected anomaly matching its vessel and since filters."""
+    _, matched = _anomaly_matches(spark, tables_dir)
+    return matched.select("request_id", "mmsi", "position_timestamp", "anomaly_type", "details")
+
+
+def count_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid anomaly request, the number of matching anomalies."""
+    valid, matched = _anomaly_matches(spark, tables_dir)
+    return L.count_matches(valid, matched)
+
+
+def list_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid anomaly request, its requested page of matches, newest first."""
+    _, matched = _anomaly_matches(spark, tables_dir)
+    return L.page_of(matched).select("request_id", "rank", "mmsi", "position_timestamp", "anomaly_type", "details")
+
+
+def anomaly_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid anomaly request, the response envelope: page rows, count, limit, page and total."""
+    valid, matched = _anomaly_matches(spark, tables_dir)
+    page = L.page_of(matched)
+    item = F.struct("mmsi", "position_timestamp", "anomaly_type", "details", "created_at")
+    data = page.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(F.col("rank").alias("r"), item.alias("e")))).alias("_p"))
+    totals = L.count_matches(valid, matched)
+    out = valid.join(data, "request_id", "left").join(totals, "request_id", "left")
+    items = F.transform(F.col("_p"), lambda p: p["e"])
+    empty = F.array().cast(page.select(F.array(item).alias("a")).schema["a"].dataType)
+    arr = F.coalesce(items, empty)
+    return out.select(
+        "request_id", arr.alias("data"), F.size(arr).cast("int").alias("count"),
+        F.col("page_size").alias("limit"), "page", "total",
+    )
+
+
+# ---------------------------------------------------------------- deliveries
+
+
+def file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per announced file: rows delivered, valid and flagged rows, and the time range they cover."""
+    use_utc(spark)
+    feeds = spark.read.parquet(table_path(tables_dir, "feed_files"))
+    raw = raw_reports(spark, tables_dir)
+    delivered = raw.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
+    cleaned = C.clean_reports(raw, run_time(), keep=("source_file",))
+    per_file = cleaned.groupBy(F.col("source_file").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("valid_rows"),
+        F.count("flag_reason").alias("flagged_rows"),
+        F.min("base_datetime").alias("first_report"),
+        F.max("base_datetime").alias("last_report"),
+    )
+    out = feeds.join(delivered, "file_name", "left").join(per_file, "file_name", "left")
+    return out.select(
+        "file_name", "feed", "landed_at",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["rows", "valid_rows", "flagged_rows"]],
+        "first_report", "last_report",
+    )

@@ -1,0 +1,56 @@
+"""Rank ranges per group without sorting a whole group in one task.
+
+Paging (ranks 51..100 of a vessel's anomalies) and bounded fetches (the first
+5 x max_points reports of a request) ask for a range of ranks in a group's
+sort order.  A plain ``row_number`` window sorts every row of a group in one
+task, which fails when one group (a popular vessel, a request without a vessel
+filter) holds a large share of the data.
+
+Here rows are first counted per (group, bucket), where the bucket is a coarse
+value that never decreases (or never increases, for descending orders) along
+the sort order, such as the minute of the timestamp.  A running count over
+the small bucket table tells which buckets can hold the wanted ranks; only
+rows of those buckets are ranked, per (group, bucket), and the bucket's
+running offset turns local ranks into group ranks.  The number of kept
+buckets per group is at most the width of the rank range plus two, so the
+bucket table that is joined back stays small.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def rank_range(
+    df: DataFrame,
+    group: list[str],
+    order: list[Column],
+    bucket: Column,
+    first: Column,
+    last: Column,
+    descending: bool = False,
+    rank_col: str = "rank",
+) -> DataFrame:
+    """Rows of ``df`` whose 1-based rank in ``order`` within ``group`` lies in [first, last].
+
+    ``bucket`` must be monotone along ``order``: non-decreasing, or
+    non-increasing when ``descending``.  ``first`` and ``last`` are column
+    expressions constant within a group (for example request arguments).
+    Adds ``rank_col``.
+    """
+    staged = df.withColumn("_bucket", bucket).withColumn("_first", first).withColumn("_last", last)
+    counts = staged.groupBy(*group, "_bucket", "_first", "_last").agg(F.count(F.lit(1)).alias("_n"))
+    border = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
+    wb = Window.partitionBy(*group).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
+    kept = (
+        counts.withColumn("_before", F.coalesce(F.sum("_n").over(wb), F.lit(0)))
+        .filter((F.col("_before") < F.col("_last")) & (F.col("_before") + F.col("_n") >= F.col("_first")))
+        .select(*group, "_bucket", "_before")
+    )
+    candidates = staged.join(kept, [*group, "_bucket"], "inner")
+    w = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    ranked = candidates.withColumn(rank_col, F.col("_before") + F.row_number().over(w))
+    return ranked.filter((F.col(rank_col) >= F.col("_first")) & (F.col(rank_col) <= F.col("_last"))).drop(
+        "_bucket", "_before", "_first", "_last"
+    )

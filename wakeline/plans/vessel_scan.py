@@ -99,10 +99,8 @@ def with_previous(
         *[F.lag(c).over(w).alias(f"_lprev_{c}") for c in carry],
     )
     # One row per segment, computed by partial aggregation of the segment's rows.
-    ends = seg.groupBy(key, "_seg").agg(
-        F.count(F.lit(1)).alias("_seg_rows"),
-        F.max_by(F.struct(*[F.col(c) for c in carry]), _order_key(order)).alias("_last"),
-    )
+    last = F.max_by(F.struct(*[F.col(c) for c in carry]), _order_key(order)) if carry else F.lit(None)
+    ends = seg.groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_seg_rows"), last.alias("_last"))
     ws = Window.partitionBy(key).orderBy("_seg")
     ends = ends.select(
         key,
