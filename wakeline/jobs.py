@@ -516,3 +516,38 @@ def file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["rows", "valid_rows", "flagged_rows"]],
         "first_report", "last_report",
     )
+
+
+# ---------------------------------------------------------------- loading and refresh
+
+from .plans import refresh as P  # noqa: E402
+from .sources import ingest as I  # noqa: E402
+
+
+def _feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return spark.read.parquet(table_path(tables_dir, "feed_files"))
+
+
+def _delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    from .sources.reports import read_reports
+
+    return read_reports(spark, table_path(tables_dir, "ais_reports"))
+
+
+def ingest_feed_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None, at: dt.datetime | None = None) -> DataFrame:
+    """Load every arrived feed file into the raw table; report loaded or skipped per announced file."""
+    base = out_dir or scratch_dir(spark, "ingest")
+    return I.ingest_files(
+        _delivered(spark, tables_dir), _feeds(spark, tables_dir),
+        os.path.join(base, "raw"), os.path.join(base, "manifest"), run_time(at),
+    )
+
+
+def refresh_all(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, at: dt.datetime | None = None, stages: str = "all"
+) -> DataFrame:
+    """Rebuild raw, cleaned, track and anomaly tables and the anomaly view; return the eight checks."""
+    warehouse = out_dir or scratch_dir(spark, "warehouse")
+    return P.refresh(spark, _delivered(spark, tables_dir), _feeds(spark, tables_dir), warehouse, run_time(at), stages)
