@@ -16,11 +16,11 @@ jumps AS (
     WHERE prev_cog IS NOT NULL AND cog IS NOT NULL
 )
 SELECT mmsi, base_datetime AS position_timestamp, 'high_speed' AS anomaly_type,
-       sog, NULL AS diff, NULL AS cur_cog, NULL AS prev_cog, NULL AS count
+       sog, NULL AS diff, NULL AS cur_cog, NULL AS prev_cog, NULL AS count, NULL AS gap_us
 FROM cleaned WHERE sog > 60
 UNION ALL
-SELECT mmsi, base_datetime, 'cog_jump', NULL, diff, cog, prev_cog, NULL
+SELECT mmsi, base_datetime, 'cog_jump', NULL, diff, cog, prev_cog, NULL, gap_us
 FROM jumps WHERE gap_us <= 300000000 AND diff > 90
 UNION ALL
-SELECT mmsi, base_datetime, 'duplicate_mmsi_timestamp', NULL, NULL, NULL, NULL, count(*)
+SELECT mmsi, base_datetime, 'duplicate_mmsi_timestamp', NULL, NULL, NULL, NULL, count(*), NULL
 FROM cleaned GROUP BY mmsi, base_datetime HAVING count(*) > 1

@@ -1,35 +1,5 @@
--- Cleaned report table in plain SQL (DuckDB dialect), over the delivered view ais_reports.
--- Needs a UTC session time zone.
-WITH raw AS (
-    SELECT
-        MMSI,
-        CASE WHEN BaseDateTime IN ('', 'NA', 'N/A', 'NULL', 'None', 'nan', 'null', 'n/a', '#N/A', '<NA>', 'NaN', '-nan') THEN NULL ELSE BaseDateTime END AS BaseDateTime,
-        CASE WHEN isnan(LAT) THEN NULL ELSE LAT END AS LAT,
-        CASE WHEN isnan(LON) THEN NULL ELSE LON END AS LON,
-        CASE WHEN isnan(SOG) THEN NULL ELSE SOG END AS SOG,
-        CASE WHEN isnan(COG) THEN NULL ELSE COG END AS COG,
-        CASE WHEN isnan(Heading) THEN NULL ELSE Heading END AS Heading,
-        CASE WHEN VesselName IN ('', 'NA', 'N/A', 'NULL', 'None', 'nan', 'null', 'n/a', '#N/A', '<NA>', 'NaN', '-nan') THEN NULL ELSE VesselName END AS VesselName,
-        CASE WHEN IMO IN ('', 'NA', 'N/A', 'NULL', 'None', 'nan', 'null', 'n/a', '#N/A', '<NA>', 'NaN', '-nan') THEN NULL ELSE IMO END AS IMO,
-        CASE WHEN CallSign IN ('', 'NA', 'N/A', 'NULL', 'None', 'nan', 'null', 'n/a', '#N/A', '<NA>', 'NaN', '-nan') THEN NULL ELSE CallSign END AS CallSign,
-        CASE WHEN isnan(VesselType) THEN NULL ELSE VesselType END AS VesselType,
-        CASE WHEN isnan(Status) THEN NULL ELSE Status END AS Status,
-        CASE WHEN isnan(Length) THEN NULL ELSE Length END AS Length,
-        CASE WHEN isnan(Width) THEN NULL ELSE Width END AS Width,
-        CASE WHEN isnan(Draft) THEN NULL ELSE Draft END AS Draft,
-        CASE WHEN isnan(Cargo) THEN NULL ELSE Cargo END AS Cargo,
-        CASE WHEN TransceiverClass IN ('', 'NA', 'N/A', 'NULL', 'None', 'nan', 'null', 'n/a', '#N/A', '<NA>', 'NaN', '-nan') THEN NULL ELSE TransceiverClass END AS TransceiverClass,
-        source_file
-    FROM ais_reports
-),
-valid AS (
-    SELECT * FROM raw
-    WHERE MMSI IS NOT NULL AND BaseDateTime IS NOT NULL
-      AND MMSI BETWEEN 100000000 AND 999999999
-      AND LAT IS NOT NULL AND LON IS NOT NULL
-      AND LAT BETWEEN -90.0 AND 90.0 AND LON BETWEEN -180.0 AND 180.0
-),
-dp AS (
+-- Cleaned report table (DuckDB dialect), over a view named valid; needs a UTC session time zone.
+WITH dp AS (
     SELECT MMSI, BaseDateTime, count(*) AS record_count, count(DISTINCT (LAT, LON)) AS unique_positions
     FROM valid GROUP BY MMSI, BaseDateTime HAVING count(*) > 1
 ),
