@@ -142,6 +142,9 @@ def test_request_errors(spark):
 def test_anomaly_pages_match_brute_force(spark, sf01):
     ev = jobs.anomaly_events(spark, sf01, AT).toPandas()
     valid = Q.valid_anomaly_requests(spark.read.parquet(os.path.join(sf01, "anomaly_requests.parquet"))).toPandas()
+    totals = {r.request_id: r.total for r in jobs.count_anomalies(spark, sf01).collect()}
+    filtered = {r.request_id: r.n for r in jobs.filter_anomalies(spark, sf01).groupBy("request_id").agg(F.count("*").alias("n")).collect()}
+    envelope = {r.request_id: (r["count"], r.total, r.limit, r.page) for r in jobs.anomaly_page(spark, sf01).collect()}
     got = {}
     for r in jobs.list_anomalies(spark, sf01).collect():
         got.setdefault(r.request_id, []).append((r.rank, r.position_timestamp, r.mmsi, r.anomaly_type, r.details))
@@ -158,3 +161,5 @@ def test_anomaly_pages_match_brute_force(spark, sf01):
         want = [(i + 1, x["position_timestamp"].to_pydatetime(), x["mmsi"], x["anomaly_type"]) for i, x in enumerate(page)]
         have = [(a, b, c, d) for a, b, c, d, _ in sorted(got.get(req["request_id"], []))]
         assert have == want, req["request_id"]
+        assert totals[req["request_id"]] == len(recs) == filtered.get(req["request_id"], 0)
+        assert envelope[req["request_id"]] == (len(page), len(recs), req["page_size"], req["page"])

@@ -21,7 +21,7 @@ from .operators import tracks as T
 from .operators import vessels as V
 from .plans.vessel_scan import DEFAULT_TARGET_ROWS
 from .schemas import FLAG_LABELS
-from .session import scratch_dir, use_utc
+from .session import cut_lineage, scratch_dir, use_utc
 from .sources.reports import load_reports
 from .sources.tables import materialize, scan_table
 
@@ -54,23 +54,24 @@ def raw_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_reports(spark, table_path(tables_dir, "ais_reports"))
 
 
-def cleaned_reports(spark: SparkSession, tables_dir: str, at: dt.datetime | None = None) -> DataFrame:
-    """The cleaned report table, computed lazily."""
-    return C.clean_reports(raw_reports(spark, tables_dir), run_time(at))
+def cleaned_reports(spark: SparkSession, tables_dir: str, at: dt.datetime | None = None, reuse: bool = False) -> DataFrame:
+    """The cleaned report table, computed lazily; with ``reuse`` it is computed once and stored."""
+    cleaned = C.clean_reports(raw_reports(spark, tables_dir), run_time(at))
+    return cut_lineage(cleaned) if reuse else cleaned
 
 
 def anomaly_events(
     spark: SparkSession, tables_dir: str, at: dt.datetime | None = None, target_rows: int = DEFAULT_TARGET_ROWS
 ) -> DataFrame:
     """The anomaly event table, computed lazily."""
-    return A.detect_anomalies(cleaned_reports(spark, tables_dir, at), run_time(at), target_rows)
+    return A.detect_anomalies(cleaned_reports(spark, tables_dir, at, reuse=True), run_time(at), target_rows)
 
 
 def track_table(
     spark: SparkSession, tables_dir: str, at: dt.datetime | None = None, target_rows: int = DEFAULT_TARGET_ROWS
 ) -> DataFrame:
     """The vessel track table, computed lazily."""
-    return T.build_vessel_tracks(cleaned_reports(spark, tables_dir, at), run_time(at), target_rows)
+    return T.build_vessel_tracks(cleaned_reports(spark, tables_dir, at, reuse=True), run_time(at), target_rows)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -137,7 +138,7 @@ def high_speed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cog_jump_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Abrupt course changes: over 90 degrees from the previous report within five minutes."""
-    return A.cog_jump_events(cleaned_reports(spark, tables_dir))
+    return A.cog_jump_events(cleaned_reports(spark, tables_dir, reuse=True))
 
 
 def duplicate_timestamp_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,7 +166,7 @@ def daily_anomaly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anomalies_by_vessel_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and vessels per vessel type (each vessel's latest summary type) and anomaly type."""
-    cleaned = cleaned_reports(spark, tables_dir)
+    cleaned = cleaned_reports(spark, tables_dir, reuse=True)
     at = run_time()
     events = A.detect_anomalies(cleaned, at)
     types = V.vessel_summary(cleaned).select("mmsi", "vessel_type")
@@ -205,23 +206,23 @@ def track_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def potential_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Track rows carrying the potential-anomaly hint, with the conditions that hold."""
-    rows = T.track_rows(cleaned_reports(spark, tables_dir), run_time())
+    rows = T.track_rows(cleaned_reports(spark, tables_dir, reuse=True), run_time())
     return T.potential_anomalies(rows.filter(T.keep_in_track()))
 
 
 def gap_pruned_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trusted reports left out of tracks because they follow a gap of more than 72 hours."""
-    return T.gap_pruned_positions(cleaned_reports(spark, tables_dir))
+    return T.gap_pruned_positions(cleaned_reports(spark, tables_dir, reuse=True))
 
 
 def haversine_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Great-circle distance and speed between consecutive trusted reports."""
-    return T.haversine_legs(cleaned_reports(spark, tables_dir))
+    return T.haversine_legs(cleaned_reports(spark, tables_dir, reuse=True))
 
 
 def leg_distance_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per leg, Mercator against great-circle distance and their ratio."""
-    return T.leg_distance_comparison(cleaned_reports(spark, tables_dir))
+    return T.leg_distance_comparison(cleaned_reports(spark, tables_dir, reuse=True))
 
 
 def continuity_movement_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,7 +267,7 @@ def track_quality_by_vessel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the track hint and the stored speed/course anomaly events disagree."""
-    cleaned = cleaned_reports(spark, tables_dir)
+    cleaned = cleaned_reports(spark, tables_dir, reuse=True)
     at = run_time()
     hinted = (
         T.build_vessel_tracks(cleaned, at).filter(F.col("has_potential_anomaly"))
@@ -296,14 +297,14 @@ def latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vessels_without_track(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vessels with a summary but no track position (all reports flagged or pruned)."""
-    cleaned = cleaned_reports(spark, tables_dir)
+    cleaned = cleaned_reports(spark, tables_dir, reuse=True)
     latest = V.latest_position(T.build_vessel_tracks(cleaned, run_time()))
     return V.vessels_without_track(cleaned, V.vessel_summary(cleaned), latest)
 
 
 def vessel_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per vessel: summary, latest track position and anomaly counts by type."""
-    cleaned = cleaned_reports(spark, tables_dir)
+    cleaned = cleaned_reports(spark, tables_dir, reuse=True)
     at = run_time()
     latest = V.latest_position(T.build_vessel_tracks(cleaned, at))
     return V.vessel_overview(V.vessel_summary(cleaned), latest, A.detect_anomalies(cleaned, at))
@@ -311,7 +312,7 @@ def vessel_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_reporting_vessels(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k vessels with the most cleaned reports and their share of all cleaned reports."""
-    cleaned = cleaned_reports(spark, tables_dir)
+    cleaned = cleaned_reports(spark, tables_dir, reuse=True)
     per_vessel = cleaned.groupBy("mmsi").agg(F.count(F.lit(1)).alias("reports"))
     total = cleaned.agg(F.count(F.lit(1)).alias("_total"))
     top = per_vessel.orderBy(F.col("reports").desc(), F.col("mmsi").asc()).limit(k)
@@ -351,7 +352,7 @@ def request_argument_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _matched_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = _maybe_broadcast(Q.valid_track_requests(_requests(spark, tables_dir, "track_requests")))
-    return H.request_positions(valid, H.positions(cleaned_reports(spark, tables_dir)))
+    return H.request_positions(valid, H.positions(cleaned_reports(spark, tables_dir, reuse=True)))
 
 
 def request_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,11 +418,11 @@ def track_geojson_collections(spark: SparkSession, tables_dir: str, out_dir: str
 
 def speed_outlier_filter(spark: SparkSession, tables_dir: str, max_speed_kph: float = 200.0) -> DataFrame:
     """Every vessel's whole cleaned track without reports unreachable at 200 km/h."""
-    return H.speed_outlier_filter(H.positions(cleaned_reports(spark, tables_dir)), max_speed_kph)
+    return H.speed_outlier_filter(H.positions(cleaned_reports(spark, tables_dir, reuse=True)), max_speed_kph)
 
 
 def _fleet_thinned(spark: SparkSession, tables_dir: str, max_points: int) -> DataFrame:
-    filtered = H.speed_outlier_filter(H.positions(cleaned_reports(spark, tables_dir)))
+    filtered = H.speed_outlier_filter(H.positions(cleaned_reports(spark, tables_dir, reuse=True)))
     return H.downsample_tracks(filtered, max_points)
 
 
@@ -453,37 +454,39 @@ def fleet_position_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- anomaly lookups
 
 
-def _anomaly_matches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _anomaly_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     valid = Q.valid_anomaly_requests(_requests(spark, tables_dir, "anomaly_requests"))
-    small = valid.count() <= BROADCAST_REQUEST_ROWS
-    return valid, L.match_anomalies(valid, anomaly_events(spark, tables_dir), small)
+    # The events feed the ranks, the counts and the pages: store them once.
+    return valid, cut_lineage(anomaly_events(spark, tables_dir))
 
 
 def filter_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid anomaly request, every detected anomaly matching its vessel and since filters."""
-    _, matched = _anomaly_matches(spark, tables_dir)
+    valid, events = _anomaly_inputs(spark, tables_dir)
+    small = valid.count() <= BROADCAST_REQUEST_ROWS
+    matched = L.match_anomalies(valid, events, small)
     return matched.select("request_id", "mmsi", "position_timestamp", "anomaly_type", "details")
 
 
 def count_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid anomaly request, the number of matching anomalies."""
-    valid, matched = _anomaly_matches(spark, tables_dir)
-    return L.count_matches(valid, matched)
+    valid, events = _anomaly_inputs(spark, tables_dir)
+    return L.count_matches(valid, events)
 
 
 def list_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid anomaly request, its requested page of matches, newest first."""
-    _, matched = _anomaly_matches(spark, tables_dir)
-    return L.page_of(matched).select("request_id", "rank", "mmsi", "position_timestamp", "anomaly_type", "details")
+    valid, events = _anomaly_inputs(spark, tables_dir)
+    rows, _ = L.page_of(valid, events)
+    return rows.select("request_id", "rank", "mmsi", "position_timestamp", "anomaly_type", "details")
 
 
 def anomaly_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid anomaly request, the response envelope: page rows, count, limit, page and total."""
-    valid, matched = _anomaly_matches(spark, tables_dir)
-    page = L.page_of(matched)
+    valid, events = _anomaly_inputs(spark, tables_dir)
+    page, totals = L.page_of(valid, events)
     item = F.struct("mmsi", "position_timestamp", "anomaly_type", "details", "created_at")
     data = page.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(F.col("rank").alias("r"), item.alias("e")))).alias("_p"))
-    totals = L.count_matches(valid, matched)
     out = valid.join(data, "request_id", "left").join(totals, "request_id", "left")
     items = F.transform(F.col("_p"), lambda p: p["e"])
     empty = F.array().cast(page.select(F.array(item).alias("a")).schema["a"].dataType)

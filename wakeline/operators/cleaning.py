@@ -158,6 +158,8 @@ def clean_reports(raw: DataFrame, at: dt.datetime, keep: tuple[str, ...] = ()) -
     ``raw`` must already have missing values normalised.  Columns named in
     ``keep`` (such as the delivery file name) are carried along at the end.
     """
-    valid = validate_reports(raw)
+    # One shuffle on the duplicate key: the group counts and the join back to
+    # the reports then run inside each partition without further exchanges.
+    valid = validate_reports(raw).repartition("MMSI", "BaseDateTime")
     flagged = attach_duplicate_stats(valid, duplicate_groups(valid)).withColumn("flag_reason", flag_reason())
     return cast_reports(flagged, at, keep)

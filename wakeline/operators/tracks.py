@@ -24,6 +24,7 @@ from ..functions.geo import KNOTS_PER_KMH, haversine_km, mercator_km, point
 from ..functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between
 from ..plans.vessel_scan import DEFAULT_TARGET_ROWS, drop_scan_columns, with_previous, with_running
 from ..schemas import TRACK_COLUMNS
+from ..session import cut_lineage
 from .anomalies import REPORT_ORDER, circular_difference
 
 # Vessel order for tracks: report order, then identity columns so that fully
@@ -155,7 +156,8 @@ def with_labels(legs: DataFrame) -> DataFrame:
 
 def track_rows(cleaned: DataFrame, at: dt.datetime, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """All trusted reports with every track column, before long-gap pruning (plus ``gap_us``)."""
-    labelled = with_labels(leg_metrics(trusted_legs(cleaned, target_rows)))
+    # The legs feed both the per-segment totals and the running windows.
+    labelled = cut_lineage(with_labels(leg_metrics(trusted_legs(cleaned, target_rows))))
     running = with_running(
         labelled,
         TRACK_ORDER,
