@@ -72,25 +72,30 @@ def _count():
 _counter = _count()
 
 
+_SHIPPED: set[str] = set()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable on executors for Python UDF work.
 
     A cluster normally installs the package on every node; when the executors
-    cannot import it yet, the package is zipped once per session and shipped
-    with ``addPyFile``.
+    cannot import it yet, the package is zipped once per application and
+    shipped with ``addPyFile``.
     """
-    if spark.conf.get("spark.wakeline.shipped", "false") == "true":
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
         return
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
-    out = os.path.join(tempfile.mkdtemp(prefix="wakeline-lib-"), "wakeline.zip")
+    out = os.path.join(tempfile.mkdtemp(prefix="wakeline-lib-"), f"wakeline-{os.urandom(4).hex()}.zip")
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
-    spark.sparkContext.addPyFile(out)
-    spark.conf.set("spark.wakeline.shipped", "true")
+    sc.addPyFile(out)
+    _SHIPPED.add(app)
