@@ -16,7 +16,8 @@ MICROS_PER_SECOND = 1_000_000
 
 # Accepted request time text: a date, optionally followed by 'T' or a space and
 # HH:MM[:SS[.fraction]], then an optional 'Z' or +-HH:MM offset.
-ISO_REQUEST_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
+ISO_REQUEST_TIME_BODY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?"
+ISO_REQUEST_TIME = "^" + ISO_REQUEST_TIME_BODY + r"\z"
 
 
 def _c(c) -> Column:

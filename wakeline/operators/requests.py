@@ -89,3 +89,12 @@ def valid_anomaly_requests(requests: DataFrame) -> DataFrame:
             F.coalesce("page", F.lit(DEFAULT_PAGE)).cast("int").alias("page"),
         )
     )
+
+
+def check_mmsi(mmsi: int | None) -> int | None:
+    """Validate an MMSI argument: None (no filter) or a nine-digit number, else ValueError."""
+    if mmsi is None:
+        return None
+    if isinstance(mmsi, bool) or not isinstance(mmsi, int) or not MMSI_MIN <= mmsi <= MMSI_MAX:
+        raise ValueError("mmsi must be a 9-digit integer")
+    return mmsi

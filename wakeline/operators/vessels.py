@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .requests import check_mmsi
+
 SUMMARY_FIELDS = [
     "vessel_name", "imo", "call_sign", "vessel_type", "length", "width", "draft", "cargo", "transceiver_class",
 ]
@@ -26,11 +28,14 @@ def newest_first_key(time_col: str, tie_breakers: list[str]) -> Column:
     return F.struct(*parts)
 
 
-def vessel_summary(cleaned: DataFrame) -> DataFrame:
+def vessel_summary(cleaned: DataFrame, mmsi: int | None = None) -> DataFrame:
     """Identity, dimensions, cargo and last-seen time from each vessel's newest cleaned report.
 
     Flagged reports count; NULLs of the newest report are not filled from older ones.
+    ``mmsi`` restricts the result to one vessel (the filter reaches the scan).
     """
+    if check_mmsi(mmsi) is not None:
+        cleaned = cleaned.filter(F.col("mmsi") == mmsi)
     key = newest_first_key("base_datetime", POSITION_FIELDS + SUMMARY_FIELDS)
     newest = F.min_by(F.struct(*[F.col(c) for c in SUMMARY_FIELDS + ["base_datetime"]]), key)
     return (
@@ -40,8 +45,10 @@ def vessel_summary(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def latest_position(tracks: DataFrame) -> DataFrame:
-    """Each tracked vessel's newest track position."""
+def latest_position(tracks: DataFrame, mmsi: int | None = None) -> DataFrame:
+    """Each tracked vessel's newest track position; ``mmsi`` restricts it to one vessel."""
+    if check_mmsi(mmsi) is not None:
+        tracks = tracks.filter(F.col("mmsi") == mmsi)
     key = newest_first_key("position_timestamp", POSITION_FIELDS)
     newest = F.min_by(F.struct(F.col("position_timestamp"), *[F.col(c) for c in POSITION_FIELDS]), key)
     return (
