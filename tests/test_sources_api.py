@@ -51,3 +51,26 @@ def test_order_by_vessel_time(spark, data_root):
     cleaned = jobs.cleaned_reports(spark, os.path.join(data_root, "sf0.001"))
     rows = [(r.mmsi, r.base_datetime) for r in order_by_vessel_time(cleaned).select("mmsi", "base_datetime").collect()]
     assert rows == sorted(rows)
+
+
+def test_feed_latency_counts_and_maximum(spark, data_root):
+    from wakeline.operators import reference_sql as R
+
+    from .oracle import connect
+
+    tables = os.path.join(data_root, "sf0.01")
+    got = {(r.feed, r.landing_day): (r.files, r.reports, round(r.max_delay_hours, 6), r.median_delay_hours)
+           for r in jobs.feed_latency(spark, tables).collect()}
+    sql = R.over(
+        {"raw": R.statement("raw_reports"), "valid": R.statement("valid_reports"), "cleaned": R.statement("cleaned_reports")},
+        "SELECT f.feed, CAST(timezone('UTC', f.landed_at) AS DATE) AS landing_day, count(DISTINCT c.source_file) AS files, "
+        "count(*) AS reports, max(date_diff('second', c.base_datetime, timezone('UTC', f.landed_at))) / 3600.0 AS max_h, "
+        "min(date_diff('second', c.base_datetime, timezone('UTC', f.landed_at))) / 3600.0 AS min_h "
+        "FROM cleaned c JOIN feed_files f ON f.file_name = c.source_file GROUP BY 1, 2",
+    )
+    want = connect(tables).execute(sql).df()
+    assert len(want) == len(got)
+    for r in want.itertuples():
+        files, reports, max_h, median = got[(r.feed, r.landing_day.date() if hasattr(r.landing_day, "date") else r.landing_day)]
+        assert (files, reports) == (r.files, r.reports)
+        assert abs(max_h - r.max_h) < 1e-5 and r.min_h - 1e-9 <= median <= r.max_h + 1e-9

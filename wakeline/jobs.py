@@ -554,3 +554,46 @@ def refresh_all(
     """Rebuild raw, cleaned, track and anomaly tables and the anomaly view; return the eight checks."""
     warehouse = out_dir or scratch_dir(spark, "warehouse")
     return P.refresh(spark, _delivered(spark, tables_dir), _feeds(spark, tables_dir), warehouse, run_time(at), stages)
+
+
+# ---------------------------------------------------------------- activity reports
+
+
+def vessel_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vessel and UTC day: cleaned and trusted reports, flagged share, first and last report time.
+
+    Shows how much of each vessel's daily reporting reaches its track.
+    """
+    cleaned = cleaned_reports(spark, tables_dir)
+    return (
+        cleaned.groupBy("mmsi", F.to_date("base_datetime").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("reports"),
+            F.count_if(F.col("flag_reason").isNull()).cast("long").alias("trusted_reports"),
+            F.min("base_datetime").alias("first_report"),
+            F.max("base_datetime").alias("last_report"),
+        )
+        .withColumn("flagged_share", 1 - F.col("trusted_reports") / F.col("reports"))
+    )
+
+
+def feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and landing day: delivered files and valid reports, and how late reports landed.
+
+    Delay is the time from a report's own timestamp to its file's landing
+    time, in hours: the median (approximate, from a mergeable sketch) and the
+    maximum.  Watches late deliveries per feed.
+    """
+    feeds = _feeds(spark, tables_dir)
+    cleaned = C.clean_reports(raw_reports(spark, tables_dir), run_time(), keep=("source_file",))
+    landed = feeds.select(F.col("file_name").alias("source_file"), "feed", "landed_at")
+    delay_h = F.timestamp_diff(
+        "SECOND", F.col("base_datetime"), F.col("landed_at").cast("timestamp_ntz")
+    ) / 3600.0
+    joined = cleaned.join(F.broadcast(landed), "source_file", "inner")
+    return joined.groupBy("feed", F.to_date("landed_at").alias("landing_day")).agg(
+        F.count_distinct("source_file").alias("files"),
+        F.count(F.lit(1)).alias("reports"),
+        F.percentile_approx(delay_h, 0.5, 10000).alias("median_delay_hours"),
+        F.max(delay_h).alias("max_delay_hours"),
+    )

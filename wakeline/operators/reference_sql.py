@@ -122,6 +122,11 @@ def _per_query() -> dict[str, str]:
             "WHERE s.mmsi NOT IN (SELECT mmsi FROM latest) GROUP BY s.mmsi, s.last_seen", **tr, **summary, **latest),
         "top_reporting_vessels": _with_cleaned(statement("top_reporting_vessels")),
         "file_load_summary": _with_cleaned(statement("file_load_summary")),
+        "vessel_daily_activity": _with_cleaned(
+            "SELECT mmsi, CAST(base_datetime AS DATE) AS day, count(*) AS reports, "
+            "count(*) FILTER (WHERE flag_reason IS NULL) AS trusted_reports, min(base_datetime) AS first_report, "
+            "max(base_datetime) AS last_report, "
+            "1 - (count(*) FILTER (WHERE flag_reason IS NULL)) / count(*) AS flagged_share FROM cleaned GROUP BY 1, 2"),
         "rule_disagreement": _with_cleaned(
             "WITH h AS (SELECT DISTINCT mmsi, position_timestamp FROM tracks WHERE has_potential_anomaly), "
             "e AS (SELECT DISTINCT mmsi, position_timestamp FROM events WHERE anomaly_type IN ('high_speed', 'cog_jump')) "
