@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from wakeline import jobs
 from wakeline.operators import anomalies as A
-from wakeline.operators import reference_sql as R
+from wakeline.operators import sql_statements as R
 from wakeline.operators import tracks as T
 
 from .compare import assert_same_rows
-from .oracle import connect
+from .duckdb_views import connect
 
 AT = dt.datetime(2026, 6, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -100,7 +100,7 @@ def test_cog_jump_boundaries(spark, target_rows):
     assert got == [(t0 + 2060 * s, 90.01), (t0 + 3300 * s, 180.0)]
 
 
-def test_reference_vectors(spark):
+def test_known_distance_vectors(spark):
     from wakeline.functions.geo import haversine_km, mercator_km
 
     cases = [((0, 10), (0, 11), 111.319491, 111.194927), ((60, 10), (60, 11), 111.319491, 55.596934),

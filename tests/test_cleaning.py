@@ -7,12 +7,12 @@ from pyspark.sql import types as T
 
 from wakeline import jobs
 from wakeline.operators import cleaning as C
-from wakeline.operators import reference_sql as R
+from wakeline.operators import sql_statements as R
 from wakeline.schemas import RAW_REPORT_SCHEMA
 from wakeline.sources.reports import normalize_missing
 
 from .compare import assert_same_rows
-from .oracle import connect
+from .duckdb_views import connect
 
 AT = dt.datetime(2026, 6, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
 

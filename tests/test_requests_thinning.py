@@ -21,7 +21,7 @@ def sf01(data_root):
 
 
 def brute_walk(rows, max_kph=200.0):
-    """Reference walk over plain Python rows (dicts in track order)."""
+    """Brute-force walk over plain Python rows (dicts in track order)."""
     kept, anchor = [], None
     for r in rows:
         if r["lat"] is None or r["lon"] is None or r["timestamp"] is None:

@@ -54,9 +54,9 @@ def test_order_by_vessel_time(spark, data_root):
 
 
 def test_feed_latency_counts_and_maximum(spark, data_root):
-    from wakeline.operators import reference_sql as R
+    from wakeline.operators import sql_statements as R
 
-    from .oracle import connect
+    from .duckdb_views import connect
 
     tables = os.path.join(data_root, "sf0.01")
     got = {(r.feed, r.landing_day): (r.files, r.reports, round(r.max_delay_hours, 6), r.median_delay_hours)

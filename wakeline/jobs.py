@@ -12,13 +12,19 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .operators import anomalies as A
 from .operators import cleaning as C
+from .operators import export as E
+from .operators import lookups as L
+from .operators import requests as Q
+from .operators import thinning as H
 from .operators import tracks as T
 from .operators import vessels as V
+from .plans import refresh as P
+from .sources import ingest as I
 from .plans.vessel_scan import DEFAULT_TARGET_ROWS
 from .schemas import FLAG_LABELS
 from .session import cut_lineage, scratch_dir, use_utc
@@ -316,8 +322,6 @@ def top_reporting_vessels(spark: SparkSession, tables_dir: str, k: int = 20) ->
     per_vessel = cleaned.groupBy("mmsi").agg(F.count(F.lit(1)).alias("reports"))
     total = cleaned.agg(F.count(F.lit(1)).alias("_total"))
     top = per_vessel.orderBy(F.col("reports").desc(), F.col("mmsi").asc()).limit(k)
-    from pyspark.sql import Window
-
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("reports").desc(), F.col("mmsi").asc())))
     return ranked.crossJoin(total).select(
         F.col("rank").cast("int"), "mmsi", "reports", (F.col("reports") / F.col("_total")).alias("share")
@@ -326,10 +330,6 @@ def top_reporting_vessels(spark: SparkSession, tables_dir: str, k: int = 20) ->
 
 # ---------------------------------------------------------------- requests and display tracks
 
-from .operators import export as E  # noqa: E402
-from .operators import lookups as L  # noqa: E402
-from .operators import requests as Q  # noqa: E402
-from .operators import thinning as H  # noqa: E402
 
 # Request tables above this many rows are joined without broadcasting.
 BROADCAST_REQUEST_ROWS = 1_000_000
@@ -523,8 +523,6 @@ def file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loading and refresh
 
-from .plans import refresh as P  # noqa: E402
-from .sources import ingest as I  # noqa: E402
 
 
 def _feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
