@@ -35,16 +35,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     The cluster names it in ``spark.checkpoint.dir``.  Only when it is unset
     (a local session) a fresh private folder is created and registered.
     """
-    sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    sc = _context(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="wakeline-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return configured
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:  # remote sessions have no local context
+        return None
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from the stored copy.
 
@@ -82,8 +90,8 @@ def ship_library(spark: SparkSession) -> None:
     cannot import it yet, the package is zipped once per application and
     shipped with ``addPyFile``.
     """
-    sc = spark.sparkContext
-    app = sc.applicationId
+    sc = _context(spark)
+    app = sc.applicationId if sc is not None else spark.conf.get("spark.app.id", "remote")
     if app in _SHIPPED:
         return
     import zipfile
@@ -97,5 +105,8 @@ def ship_library(spark: SparkSession) -> None:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
-    sc.addPyFile(out)
+    if sc is not None:
+        sc.addPyFile(out)
+    else:
+        spark.addArtifacts(out, pyfile=True)
     _SHIPPED.add(app)
