@@ -118,3 +118,15 @@ def test_details_json_payloads(spark, sf01):
     keys = {"high_speed": ["sog"], "cog_jump": ["diff", "cur_cog", "prev_cog"], "duplicate_mmsi_timestamp": ["count"]}
     for r in ev:
         assert list(json.loads(r.details)) == keys[r.anomaly_type]
+
+
+@pytest.mark.parametrize("target_rows", [9, 10_000_000])
+def test_seeded_tracks_continue_exactly(spark, sf01, target_rows):
+    cleaned = jobs.cleaned_reports(spark, sf01, AT)
+    cut = dt.datetime(2026, 5, 15)
+    before = T.track_rows(cleaned.filter(F.col("base_datetime") < cut), AT, target_rows)
+    seed = T.track_seed(before)
+    after = T.track_rows(cleaned.filter(F.col("base_datetime") >= cut), AT, target_rows, seed=seed)
+    whole = T.track_rows(cleaned, AT, target_rows)
+    cols = TRACK_COLS + ["gap_us"]
+    assert_same_rows(before.unionByName(after).toPandas(), whole.toPandas(), cols, rel=1e-9, abs_=1e-6)

@@ -42,7 +42,7 @@ def trusted_positions(cleaned: DataFrame) -> DataFrame:
     return cleaned.filter(F.col("flag_reason").isNull() | (F.col("flag_reason") == ""))
 
 
-def trusted_legs(cleaned: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def trusted_legs(cleaned: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, seed: DataFrame | None = None) -> DataFrame:
     """Every trusted report with its rank and the previous trusted report's values.
 
     Adds ``position_sequence``, ``prev_position_timestamp``, ``prev_lat``,
@@ -52,7 +52,7 @@ def trusted_legs(cleaned: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) ->
     trusted = trusted_positions(cleaned).select(
         "mmsi", "vessel_name", "imo", "vessel_type", "base_datetime", "lat", "lon", "sog", "cog", "heading"
     )
-    legs = with_previous(trusted, TRACK_ORDER, ["base_datetime", "lat", "lon", "cog"], target_rows=target_rows)
+    legs = with_previous(trusted, TRACK_ORDER, ["base_datetime", "lat", "lon", "cog"], target_rows=target_rows, seed=seed)
     gap = micros_between(F.col("prev_base_datetime"), F.col("base_datetime"))
     return legs.select(
         *[c for c in legs.columns if c not in ("seq", "prev_base_datetime")],
@@ -154,10 +154,18 @@ def with_labels(legs: DataFrame) -> DataFrame:
     )
 
 
-def track_rows(cleaned: DataFrame, at: dt.datetime, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """All trusted reports with every track column, before long-gap pruning (plus ``gap_us``)."""
+def track_rows(
+    cleaned: DataFrame, at: dt.datetime, target_rows: int = DEFAULT_TARGET_ROWS, seed: DataFrame | None = None
+) -> DataFrame:
+    """All trusted reports with every track column, before long-gap pruning.
+
+    Adds ``gap_us`` and ``quality_total`` (the running sum of quality scores),
+    which is what :func:`track_seed` needs to continue a track later.
+    ``seed`` (from :func:`track_seed`) continues tracks whose earlier trusted
+    reports are not in ``cleaned``.
+    """
     # The legs feed both the per-segment totals and the running windows.
-    labelled = cut_lineage(with_labels(leg_metrics(trusted_legs(cleaned, target_rows))))
+    labelled = cut_lineage(with_labels(leg_metrics(trusted_legs(cleaned, target_rows, seed))))
     running = with_running(
         labelled,
         TRACK_ORDER,
@@ -166,6 +174,7 @@ def track_rows(cleaned: DataFrame, at: dt.datetime, target_rows: int = DEFAULT_T
             "_quality_total": F.col("position_quality_score"),
         },
         trailing={"_speed_last5": (F.coalesce(F.col("calculated_speed_knots"), F.lit(0.0)), 5)},
+        seed=seed,
     )
     seq = F.col("position_sequence")
     run_ts = F.lit(at).cast("timestamp")
@@ -186,6 +195,39 @@ def track_rows(cleaned: DataFrame, at: dt.datetime, target_rows: int = DEFAULT_T
         run_ts.cast("timestamp_ntz").alias("track_processed_at"),
         F.concat(F.date_format(run_ts, "yyyy-MM-dd HH:mm:ss"), F.lit(" UTC")).alias("dbt_run_timestamp"),
         "gap_us",
+        F.col("_quality_total").alias("quality_total"),
+    )
+
+
+def track_seed(earlier_rows: DataFrame) -> DataFrame:
+    """Per vessel, the state its track continues from, taken from earlier unpruned track rows.
+
+    ``earlier_rows`` are rows of :func:`track_rows` (pruned ones included)
+    before some point in time.  The result feeds ``seed`` of
+    :func:`track_rows`: rows before, the last row's position, course and time,
+    the running totals and the last four derived speeds.
+    """
+    last = F.max_by(
+        F.struct("position_sequence", "position_timestamp", "lat", "lon", "cog", "cumulative_distance_km", "quality_total"),
+        "position_sequence",
+    )
+    ends = earlier_rows.groupBy("mmsi").agg(last.alias("_l"))
+    tail = (
+        earlier_rows.join(ends.select("mmsi", F.col("_l.position_sequence").alias("_s")), "mmsi")
+        .filter(F.col("position_sequence") > F.col("_s") - 4)
+        .groupBy("mmsi")
+        .agg(F.sort_array(F.collect_list(F.struct("position_sequence", F.coalesce("calculated_speed_knots", F.lit(0.0)).alias("v")))).alias("_t"))
+    )
+    return ends.join(tail, "mmsi").select(
+        "mmsi",
+        F.col("_l.position_sequence").alias("rows_before"),
+        F.struct(
+            F.col("_l.position_timestamp").alias("base_datetime"), F.col("_l.lat").alias("lat"),
+            F.col("_l.lon").alias("lon"), F.col("_l.cog").alias("cog"),
+        ).alias("last"),
+        F.col("_l.cumulative_distance_km").alias("tot_cumulative_distance_km"),
+        F.col("_l.quality_total").alias("tot__quality_total"),
+        F.transform("_t", lambda e: e["v"]).alias("tail__speed_last5"),
     )
 
 

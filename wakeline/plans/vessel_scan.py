@@ -81,6 +81,7 @@ def with_previous(
     carry: list[str],
     key: str = "mmsi",
     target_rows: int = DEFAULT_TARGET_ROWS,
+    seed: DataFrame | None = None,
 ) -> DataFrame:
     """Rank every row within its vessel and attach the previous row's values.
 
@@ -90,6 +91,11 @@ def with_previous(
     segment bookkeeping columns ``_seg``, ``_lseq`` and ``_seg_rows`` used by
     :func:`with_running`.  Columns in ``carry`` should be order columns, so
     rows tied in the order cannot disagree about them.
+
+    ``seed`` continues tracks whose earlier rows are not in ``df``: one row
+    per vessel with ``key``, ``rows_before`` (how many rows came earlier) and
+    ``last`` (a struct of the ``carry`` values of the last earlier row).  It
+    enters the stitching as a segment before all others.
     """
     seg = add_segments(df, order[0], key, target_rows)
     w = Window.partitionBy(key, "_seg").orderBy(*[F.col(c).asc_nulls_last() for c in order])
@@ -101,6 +107,11 @@ def with_previous(
     # One row per segment, computed by partial aggregation of the segment's rows.
     last = F.max_by(F.struct(*[F.col(c) for c in carry]), _order_key(order)) if carry else F.lit(None)
     ends = seg.groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_seg_rows"), last.alias("_last"))
+    if seed is not None:
+        ends = ends.unionByName(
+            seed.select(key, F.lit(-1).cast("long").alias("_seg"), F.col("rows_before").alias("_seg_rows"),
+                        F.col("last").cast(ends.schema["_last"].dataType).alias("_last"))
+        )
     ws = Window.partitionBy(key).orderBy("_seg")
     ends = ends.select(
         key,
@@ -125,6 +136,7 @@ def with_running(
     sums: dict[str, Column],
     trailing: dict[str, tuple[Column, int]] | None = None,
     key: str = "mmsi",
+    seed: DataFrame | None = None,
 ) -> DataFrame:
     """Running sums and trailing-window sums in vessel order, across segments.
 
@@ -133,6 +145,11 @@ def with_running(
     and including this one.  For each ``name -> (value, k)`` in ``trailing``
     adds ``name``: the sum over this row and up to ``k - 1`` rows before it
     (fewer at the start of a track).  NULL values count as nothing.
+
+    ``seed`` continues tracks whose earlier rows are not in ``df``: one row per
+    vessel with ``key``, ``tot_<name>`` (the sum over the earlier rows) for each
+    running sum and ``tail_<name>`` (the last ``k - 1`` earlier values, oldest
+    first) for each trailing sum.
     """
     trailing = trailing or {}
     w = Window.partitionBy(key, "_seg").orderBy(*[F.col(c).asc_nulls_last() for c in order])
@@ -144,6 +161,14 @@ def with_running(
         tail = F.when(F.col("_lseq") > F.col("_seg_rows") - (k - 1), F.struct(F.col("_lseq"), F.col(f"_t_{n}").alias("v")))
         aggs.append(F.sort_array(F.collect_list(tail)).alias(f"_tail_{n}"))
     totals = staged.groupBy(key, "_seg").agg(*aggs)
+    if seed is not None:
+        seeded = [F.col(key), F.lit(-1).cast("long").alias("_seg")]
+        seeded += [F.col(f"tot_{n}").cast(totals.schema[f"_tot_{n}"].dataType).alias(f"_tot_{n}") for n in sums]
+        for n in trailing:
+            tail_type = totals.schema[f"_tail_{n}"].dataType
+            indexed = F.transform(F.col(f"tail_{n}"), lambda v, i: F.struct(i.alias("_lseq"), v.alias("v")))
+            seeded.append(indexed.cast(tail_type).alias(f"_tail_{n}"))
+        totals = totals.unionByName(seed.select(*seeded))
 
     ws = Window.partitionBy(key).orderBy("_seg")
     before = ws.rowsBetween(_UNBOUNDED, -1)
