@@ -50,7 +50,7 @@ def test_tracks_match_sql(spark, sf01, target_rows):
 
 
 def _cleaned(spark, rows):
-    """Cleaned-table rows for one vessel: (time, lat, lon, sog, cog)."""
+    """Cleaned-table rows for one made-up vessel: (time, lat, lon, sog, cog)."""
     data = [
         (366000001, t, float(lat), float(lon), float(sog), None if cog is None else float(cog), 0, "v", "IMO9000001", 70)
         for t, lat, lon, sog, cog in rows

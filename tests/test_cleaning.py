@@ -24,7 +24,10 @@ COLUMNS = [
 
 
 def raw_rows(spark, rows):
-    """Raw reports from dicts; unspecified fields take an ordinary, complete value."""
+    """Raw reports from dicts; unspecified fields take an ordinary, complete value.
+
+    The vessels, names and identifiers are made up for the test.
+    """
     base = dict(
         MMSI=366000001, BaseDateTime="2020-01-01T00:00:00", LAT=10.0, LON=20.0, SOG=5.0, COG=90.0,
         Heading=90.0, VesselName="Vessel 1", IMO="IMO9000001", CallSign="WD1", VesselType=70.0,

@@ -119,6 +119,7 @@ def test_display_tracks_match_brute_force(spark, sf01):
 
 
 def test_request_errors(spark):
+    # Requests made up for the test, one per argument rule.
     tr = spark.createDataFrame(
         [(1, 366000001, None, None, None), (2, 366000001, None, None, 0), (3, 12345, None, None, 10),
          (4, 366000001, "yesterday", None, 10), (5, 366000001, "2026-05-01", "2026-05-01T10:00Z", 10001),

@@ -48,7 +48,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return os.path.join(out_dir, name) if out_dir else scratch_dir(spark, name)
+    """A new folder for one stored table: below ``out_dir`` if given, else below the checkpoint folder.
+
+    The folder name is unique per call, so a job never overwrites data that
+    was already at the place it was pointed to.
+    """
+    if not out_dir:
+        return scratch_dir(spark, name)
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return os.path.join(out_dir, f"{name}-{stamp}-{os.urandom(3).hex()}")
 
 
 # ---------------------------------------------------------------- building blocks
@@ -539,7 +547,7 @@ def _delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_feed_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None, at: dt.datetime | None = None) -> DataFrame:
     """Load every arrived feed file into the raw table; report loaded or skipped per announced file."""
-    base = out_dir or scratch_dir(spark, "ingest")
+    base = _out(spark, out_dir, "ingest")
     return I.ingest_files(
         _delivered(spark, tables_dir), _feeds(spark, tables_dir),
         os.path.join(base, "raw"), os.path.join(base, "manifest"), run_time(at),
@@ -550,7 +558,7 @@ def refresh_all(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, at: dt.datetime | None = None, stages: str = "all"
 ) -> DataFrame:
     """Rebuild raw, cleaned, track and anomaly tables and the anomaly view; return the eight checks."""
-    warehouse = out_dir or scratch_dir(spark, "warehouse")
+    warehouse = _out(spark, out_dir, "warehouse")
     return P.refresh(spark, _delivered(spark, tables_dir), _feeds(spark, tables_dir), warehouse, run_time(at), stages)
 
 
