@@ -130,3 +130,20 @@ def test_seeded_tracks_continue_exactly(spark, sf01, target_rows):
     whole = T.track_rows(cleaned, AT, target_rows)
     cols = TRACK_COLS + ["gap_us"]
     assert_same_rows(before.unionByName(after).toPandas(), whole.toPandas(), cols, rel=1e-9, abs_=1e-6)
+
+
+def test_gap_labels_at_exact_boundaries(spark):
+    t0 = dt.datetime(2020, 1, 1)
+    gaps_h = [0.5, 2, 6, 24, 24.001, 0.25]
+    times, t = [t0], t0
+    for g in gaps_h:
+        t = t + dt.timedelta(hours=g)
+        times.append(t)
+    rows = [(ts, 0, 10 + 0.001 * i, 1, 0) for i, ts in enumerate(times)]
+    got = sorted(T.build_vessel_tracks(_cleaned(spark, rows), AT).collect(), key=lambda r: r.position_sequence)
+    assert [r.track_continuity for r in got] == [
+        "first_position", "high_frequency", "normal_frequency", "low_frequency", "daily_report", "large_gap", "high_frequency",
+    ]
+    # Quality: first 0.8; gap <= 2 h with a distance 1.0; <= 6 h 0.9; over 24 h 0.4; else 0.7.
+    assert [r.position_quality_score for r in got] == [0.8, 1.0, 1.0, 0.9, 0.7, 0.4, 1.0]
+    assert got[5].calculated_speed_knots is None and got[5].movement_classification == "stationary_or_gap"
