@@ -102,3 +102,11 @@ def test_flags_and_normalisation(spark):
     (r5,) = by[366000005]
     assert (r5.vessel_name, r5.imo, r5.cargo, r5.flag_reason) == (None, None, None, None)
     assert (r5.call_sign, r5.transceiver_class, r5.heading, r5.vessel_type) == ("WD5", "B", 70, 72)
+
+
+def test_high_speed_uses_rounded_speed_and_counts_not_available_code(spark):
+    from wakeline.operators import anomalies as A
+
+    raw = raw_rows(spark, [dict(MMSI=366000001 + i, SOG=v) for i, v in enumerate([60.0, 60.004, 60.01, 102.3])])
+    got = sorted(float(r.sog) for r in A.high_speed_events(C.clean_reports(raw, AT)).collect())
+    assert got == [60.01, 102.3]
