@@ -27,8 +27,8 @@ from wakeline.session import ship_library
 WINDOW = 13
 #: Words in a block.
 BLOCK_WORDS = 2_000_000
-#: Text bytes whose phrases go to one slice of the index (about five million phrases).
-SLICE_BYTES = 32_000_000
+#: Text bytes per slice of the index (about two and a half million phrases), and per group of documents parsed together.
+SLICE_BYTES = 16_000_000
 #: Word hashes a worker remembers before it starts afresh.
 WORD_CACHE = 500_000
 
@@ -101,11 +101,14 @@ def _index_block(keys: list[int], ids: list[int], phrases: list[np.ndarray], sli
         low = hashes[sent[part]].view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES].tobytes()
         rows.append((int(slice_of[part[0]]), _pack(docs, keys), _pack(docs, ids), counts.astype("<u4").tobytes(), low))
     ends = np.cumsum([len(p) for p in phrases])
+    by_group: dict[int, list[tuple[int, bytes]]] = {}
     for doc, end in enumerate(ends.tolist()):
         own = settled[end - len(phrases[doc]) : end]
         if own.any():
-            runs = np.flatnonzero(np.diff(np.r_[False, own, False])).astype("<u4").tobytes()
-            rows.append((keys[doc] % slices, _pack([0], [keys[doc]]), None, None, runs))
+            runs = np.flatnonzero(np.diff(np.r_[False, own, False])).astype(np.uint64).tobytes()
+            by_group.setdefault(keys[doc] % slices, []).append((keys[doc], runs))
+    for group, found in by_group.items():
+        rows.append((group, _pack(range(len(found)), [k for k, _ in found]), None, *_joined([r for _, r in found])))
     columns = list(zip(*rows)) or [[]] * 5
     kinds = [pa.int64(), *[pa.binary()] * 4]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["slice", "keys", "ids", "counts", "data"])
@@ -115,11 +118,19 @@ def _pack(docs, values: list[int]) -> bytes:
     return np.array([values[d] for d in docs], np.int64).tobytes()
 
 
-def _look_up(entries: pa.Table) -> pa.Table:
-    """One slice: which documents have phrases that a smaller document of any block has."""
-    settled = [(k, d, None) for k, i, d in zip(*(entries[c].to_pylist() for c in ("keys", "ids", "data"))) if i is None]
-    sent = entries.filter(entries["ids"].is_valid())
-    found: list[tuple] = []
+def _joined(parts: list[bytes]) -> tuple[bytes, bytes]:
+    """How many 64-bit numbers each part has, and the parts in a row."""
+    return np.array([len(p) // 8 for p in parts], "<u4").tobytes(), b"".join(parts)
+
+
+def _look_up(entries: pa.Table, slices: int) -> pa.Table:
+    """One slice: which documents have phrases that a smaller document of any block has.
+
+    Answers for documents that are parsed together share a row: their keys, and
+    per key the hashes of repeated phrases, or runs of phrases settled before (exact).
+    """
+    settled, sent = entries.filter(entries["ids"].is_null()), entries.filter(entries["ids"].is_valid())
+    rows = [(group, True, *found) for group, *found in zip(*(settled[c].to_pylist() for c in ("slice", "keys", "counts", "data")))]
     if sent.num_rows:
         joined = {c: b"".join(sent[c].to_pylist()) for c in ("keys", "ids", "counts", "data")}
         counts = np.frombuffer(joined["counts"], "<u4")
@@ -128,30 +139,42 @@ def _look_up(entries: pa.Table) -> pa.Table:
         hashes = hashes.view(np.uint64).ravel()
         ids = np.repeat(np.frombuffer(joined["ids"], np.int64), counts)
         order = np.argsort(hashes, kind="stable")
-        ordered = hashes[order]
-        starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+        starts = np.flatnonzero(np.r_[True, np.diff(hashes[order]) != 0])
         least = np.minimum.reduceat(ids[order], starts)
-        repeated = np.zeros(len(hashes), bool)
-        repeated[order] = ids[order] > np.repeat(least, np.diff(np.r_[starts, len(order)]))
-        doc_of = np.repeat(np.arange(len(counts)), counts)[repeated]
-        keys, cuts = np.frombuffer(joined["keys"], np.int64), np.flatnonzero(np.diff(doc_of)) + 1
-        for docs, own in zip(np.split(doc_of, cuts), np.split(hashes[repeated], cuts)):
-            if len(docs):
-                found.append((keys[docs[0]].tobytes(), None, own.tobytes()))
-    columns = list(zip(*(settled + found))) or [[]] * 3
-    keys = np.frombuffer(b"".join(columns[0]), np.int64)
-    return pa.table({"key": pa.array(keys), "runs": pa.array(columns[1], pa.binary()), "phrases": pa.array(columns[2], pa.binary())})
-
-
-def _repeated(words: list[bytes], runs: list[bytes], known: list[bytes], window: int) -> np.ndarray:
+        repeated = order[ids[order] > np.repeat(least, np.diff(np.r_[starts, len(order)]))]
+        keys, hashes = np.repeat(np.frombuffer(joined["keys"], np.int64), counts)[repeated], hashes[repeated]
+        order = np.lexsort((keys, keys % slices))
+        keys, hashes = keys[order], hashes[order]
+        ends = [*(np.flatnonzero(np.diff(keys % slices)) + 1), len(keys)]
+        for start, end in zip([0, *ends], ends):
+            if end > start:
+                first = np.flatnonzero(np.r_[True, np.diff(keys[start:end]) != 0])
+                sizes = np.diff(np.r_[first, end - start]).astype("<u4")
+                group = int(keys[start] % slices)
+                rows.append((group, False, keys[start:end][first].tobytes(), sizes.tobytes(), hashes[start:end].tobytes()))
+    columns = list(zip(*rows)) or [[]] * 5
+    kinds = [pa.int64(), pa.bool_(), *[pa.binary()] * 3]
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["group", "exact", "keys", "counts", "data"])
+
+
+def _by_key(answers: pa.Table) -> dict[int, tuple[list[np.ndarray], list[np.ndarray]]]:
+    """Per document key its repeated phrases by hash, and its settled runs."""
+    found: dict[int, tuple[list, list]] = {}
+    for exact, keys, counts, data in zip(*(answers[c].to_pylist() for c in ("exact", "keys", "counts", "data"))):
+        parts = np.split(np.frombuffer(data, np.uint64), np.cumsum(np.frombuffer(counts, "<u4"))[:-1])
+        for key, part in zip(np.frombuffer(keys, np.int64).tolist(), parts):
+            found.setdefault(key, ([], []))[exact].append(part)
+    return found
+
+
+def _repeated(words: list[bytes], known: list[np.ndarray], runs: list[np.ndarray], window: int) -> np.ndarray:
     """Which phrases of a document the answers name."""
     phrases = phrase_hashes(words, window)
     repeated = np.zeros(len(phrases), bool)
     if known:
-        low = phrases & np.uint64((1 << 8 * _SENT_BYTES) - 1)
-        repeated |= np.isin(low, np.frombuffer(b"".join(known), np.uint64))
-    for packed in runs[:1]:  # rows that repeat a document have equal runs
-        for start, end in np.frombuffer(packed, "<u4").reshape(-1, 2).tolist():
+        repeated |= np.isin(phrases & np.uint64((1 << 8 * _SENT_BYTES) - 1), np.concatenate(known))
+    for ends in runs:
+        for start, end in ends.reshape(-1, 2).tolist():
             repeated[start:end] = True
     return repeated
 
@@ -202,29 +225,28 @@ def _parsed(docs: DataFrame, window: int, doc_id: str, text: str, columns: str,
         if keys:
             yield _index_block(keys, ids, phrases, slices)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for doc, body, runs, known in zip(*batch.columns):
-                words = body.as_py().encode().split()
-                spans = factors(_repeated(words, runs.as_py() or [], known.as_py() or [], window), window)
-                kept, at = [], 0
-                for start, end in spans:
-                    kept += words[at:start]
-                    at = end
-                kept += words[at:]
-                out.append((doc.as_py(), len(words), len(words) - len(kept), *result(spans, b" ".join(kept))))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
+    def look_up(entries: pa.Table) -> pa.Table:
+        return _look_up(entries, slices)
+
+    def parse(group: pa.Table, answers: pa.Table) -> pa.Table:
+        found, out = _by_key(answers), []
+        for doc, body, key in zip(*(group[c] for c in ("doc_id", "text", "key"))):
+            words = body.as_py().encode().split()
+            spans = factors(_repeated(words, *found.get(key.as_py(), ([], [])), window), window)
+            kept, at = [], 0
+            for start, end in spans:
+                kept += words[at:start]
+                at = end
+            kept += words[at:]
+            out.append((doc.as_py(), len(words), len(words) - len(kept), *result(spans, b" ".join(kept))))
+        columns = list(zip(*out)) or [[]] * len(schema)
+        return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     entries = rows.mapInArrow(index, "slice long, keys binary, ids binary, counts binary, data binary")
-    answers = (
-        entries.groupBy("slice")
-        .applyInArrow(_look_up, "key long, runs binary, phrases binary")
-        .groupBy(F.col("key").alias("of"))
-        .agg(F.collect_list("runs").alias("runs"), F.collect_list("phrases").alias("phrases"))  # at most one per slice
+    answers = entries.groupBy("slice").applyInArrow(
+        look_up, "group long, exact boolean, keys binary, counts binary, data binary"
     )
-    joined = rows.join(answers, F.col("key") == F.col("of"), "left").select("doc_id", "text", "runs", "phrases")
+    grouped = rows.withColumn("group", F.pmod("key", F.lit(slices))).groupBy("group")
     kinds = {
         "spans": pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])),
         "kept_text": pa.string(),
@@ -232,4 +254,4 @@ def _parsed(docs: DataFrame, window: int, doc_id: str, text: str, columns: str,
     }
     names = ["spans", "kept_text"] if result is _cut else ["kept_sha256"]
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), *[(n, kinds[n]) for n in names]])
-    return joined.mapInArrow(parse, f"doc_id long, n_words long, n_removed long, {columns}")
+    return grouped.cogroup(answers.groupBy("group")).applyInArrow(parse, f"doc_id long, n_words long, n_removed long, {columns}")
