@@ -1,8 +1,10 @@
 import datetime as dt
+import itertools
 import json
 import math
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -20,36 +22,29 @@ def sf01(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def brute_walk(rows, max_kph=200.0):
-    """Brute-force walk over plain Python rows (dicts in track order)."""
-    kept, anchor = [], None
-    for r in rows:
-        if r["lat"] is None or r["lon"] is None or r["timestamp"] is None:
-            continue
-        if anchor is not None:
-            dt_s = (r["timestamp"] - anchor["timestamp"]).total_seconds()
-            if dt_s <= 0:
-                continue
-            la1, la2 = math.radians(float(anchor["lat"])), math.radians(float(r["lat"]))
-            dlon = math.radians(float(r["lon"])) - math.radians(float(anchor["lon"]))
-            a = math.sin((la2 - la1) / 2) ** 2 + math.cos(la1) * math.cos(la2) * math.sin(dlon / 2) ** 2
-            km = 2 * 6371.0 * math.atan2(math.sqrt(min(a, 1.0)), math.sqrt(1 - min(a, 1.0)))
-            if km / (dt_s / 3600.0) > max_kph:
-                continue
-        kept.append(r)
-        anchor = r
-    return kept
-
-
-def brute_thin(rows, m):
-    n = len(rows)
-    if n <= m:
-        return list(range(n))
-    step = math.ceil(n / m)
-    idx = list(range(0, n, step))
-    if idx[-1] != n - 1:
-        idx.append(n - 1)
-    return idx[:m]
+def reachable(a, b, max_kph=200.0):
+    """Whether a vessel at report ``a`` can be at the later report ``b``."""
+    hours = (b["timestamp"] - a["timestamp"]) / dt.timedelta(hours=1)
+    u, v = (
+        np.array([math.cos(la) * math.cos(lo), math.cos(la) * math.sin(lo), math.sin(la)])
+        for la, lo in ((math.radians(float(r["lat"])), math.radians(float(r["lon"]))) for r in (a, b))
+    )
+    return hours > 0 and 2 * 6371.0 * math.asin(min(1.0, np.linalg.norm(u - v) / 2)) <= max_kph * hours
+
+
+def plausible(rows):
+    """From the first report on, always the next one that is reachable."""
+    rest = iter(rows)
+    chain = list(itertools.islice(rest, 1))
+    while (following := next((r for r in rest if reachable(chain[-1], r)), None)) is not None:
+        chain.append(following)
+    return chain
+
+
+def evenly(n, most):
+    """Places kept of ``n``: every k-th and the last, cut to ``most``."""
+    every = -(-n // most)
+    return [i for i in range(n) if i % every == 0 or i == n - 1][:most]
 
 
 def _sort_key(r):
@@ -63,7 +58,7 @@ def test_thinning_rule_vectors():
     assert list(H.keep_evenly_np(3, 1)) == [0]
     for n in range(1, 60):
         for m in range(1, 15):
-            assert list(H.keep_evenly_np(n, m)) == brute_thin(list(range(n)), m)
+            assert list(H.keep_evenly_np(n, m)) == evenly(n, m)
 
 
 def test_walk_vectors(spark):
@@ -87,9 +82,9 @@ def test_fleet_speed_filter_and_thinning_match_brute_force(spark, sf01, target_r
     want_kept, want_thin = set(), set()
     for mmsi, g in local.groupby("mmsi"):
         rows = sorted(g.to_dict("records"), key=_sort_key)
-        kept = brute_walk(rows)
+        kept = plausible(rows)
         want_kept.update((mmsi, r["timestamp"], float(r["lat"]), float(r["lon"])) for r in kept)
-        want_thin.update((mmsi, i, kept[i]["timestamp"]) for i in brute_thin(kept, 10))
+        want_thin.update((mmsi, i, kept[i]["timestamp"]) for i in evenly(len(kept), 10))
     filtered = H.speed_outlier_filter(pts, target_rows=target_rows)
     got_kept = {(r.mmsi, r.timestamp, float(r.lat), float(r.lon)) for r in filtered.collect()}
     assert got_kept == want_kept
@@ -107,8 +102,8 @@ def test_display_tracks_match_brute_force(spark, sf01):
                 if (req["start_ts"] is None or pd.isna(req["start_ts"]) or r["timestamp"] >= req["start_ts"])
                 and (req["end_ts"] is None or pd.isna(req["end_ts"]) or r["timestamp"] <= req["end_ts"])]
         rows = sorted(rows, key=_sort_key)[: 5 * req["max_points"]]
-        kept = brute_walk(rows)
-        want[req["request_id"]] = [kept[i]["timestamp"] for i in brute_thin(kept, req["max_points"])]
+        kept = plausible(rows)
+        want[req["request_id"]] = [kept[i]["timestamp"] for i in evenly(len(kept), req["max_points"])]
     got = {}
     for r in jobs.display_tracks(spark, sf01).orderBy("request_id", "idx").collect():
         got.setdefault(r.request_id, []).append(r.timestamp)

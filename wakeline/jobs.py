@@ -25,11 +25,12 @@ from .operators import tracks as T
 from .operators import vessels as V
 from .plans import refresh as P
 from .sources import ingest as I
-from .plans.vessel_scan import DEFAULT_TARGET_ROWS
+from .functions.times import micros_between
+from .plans.vessel_scan import DEFAULT_TARGET_ROWS, with_previous
 from .schemas import FLAG_LABELS
 from .session import cut_lineage, scratch_dir, use_utc
 from .sources.reports import load_reports
-from .sources.tables import materialize, scan_table
+from .sources.tables import materialize, register_table, scan_table
 
 ANOMALY_VIEW = "mart_detected_anomalies"
 
@@ -200,7 +201,7 @@ def build_vessel_tracks(
     """Build the vessel track table; store it by vessel and time and refresh its statistics."""
     path = _out(spark, out_dir, "tracks")
     materialize(track_table(spark, tables_dir, at), path, "position_timestamp")
-    return scan_table(spark, path)
+    return register_table(spark, "wakeline_tracks", path, analyze=True)
 
 
 def track_leg_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -555,10 +556,14 @@ def ingest_feed_files(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def refresh_all(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, at: dt.datetime | None = None, stages: str = "all"
+    spark: SparkSession, tables_dir: str, warehouse: str | None = None, at: dt.datetime | None = None, stages: str = "all"
 ) -> DataFrame:
-    """Rebuild raw, cleaned, track and anomaly tables and the anomaly view; return the eight checks."""
-    warehouse = _out(spark, out_dir, "warehouse")
+    """Rebuild raw, cleaned, track and anomaly tables and the anomaly view; return the eight checks.
+
+    ``warehouse`` is the folder that keeps the tables from call to call, so the
+    stages can run apart; without it every call starts a new one.
+    """
+    warehouse = warehouse or _out(spark, None, "warehouse")
     return P.refresh(spark, _delivered(spark, tables_dir), _feeds(spark, tables_dir), warehouse, run_time(at), stages)
 
 
@@ -603,3 +608,33 @@ def feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.percentile_approx(delay_h, 0.5, 10000).alias("median_delay_hours"),
         F.max(delay_h).alias("max_delay_hours"),
     )
+
+
+def track_gaps(spark: SparkSession, tables_dir: str, hours: float = 24) -> DataFrame:
+    """Per vessel, each interval without trusted reports longer than ``hours``: start, end and length."""
+    trusted = T.trusted_positions(cleaned_reports(spark, tables_dir)).select("mmsi", "base_datetime").distinct()
+    times = with_previous(trusted, ["base_datetime"], ["base_datetime"])
+    length = micros_between(F.col("prev_base_datetime"), F.col("base_datetime")) / F.lit(3.6e9)
+    return times.select(
+        "mmsi", F.col("prev_base_datetime").alias("gap_start"), F.col("base_datetime").alias("gap_end"), length.alias("gap_hours")
+    ).where(F.col("gap_hours") > hours)
+
+
+def traffic_density(spark: SparkSession, tables_dir: str, cells_per_degree: int = 10) -> DataFrame:
+    """Reports and vessels per UTC day and map cell, without reports at position zero.
+
+    A vessel's reports at one instant count once per cell, so repeated rows and resent files change nothing.
+    """
+    cleaned = cleaned_reports(spark, tables_dir)
+    placed = cleaned.where(~F.coalesce(F.contains("flag_reason", F.lit("zero_position")), F.lit(False)))
+    east = F.when(F.col("lon") == 180, F.lit(-180)).otherwise(F.col("lon"))
+    cells = placed.select(
+        F.to_date("base_datetime").alias("day"),
+        F.floor(F.col("lat") * cells_per_degree).cast("int").alias("cell_lat"),
+        F.floor(east * cells_per_degree).cast("int").alias("cell_lon"),
+        "mmsi",
+        "base_datetime",
+    )
+    cell = ["day", "cell_lat", "cell_lon"]
+    per_vessel = cells.distinct().groupBy(*cell, "mmsi").agg(F.count(F.lit(1)).alias("reports"))
+    return per_vessel.groupBy(*cell).agg(F.sum("reports").alias("reports"), F.count(F.lit(1)).alias("vessels"))

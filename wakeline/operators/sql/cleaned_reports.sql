@@ -1,42 +1,24 @@
 -- Cleaned report table (DuckDB dialect), over a view named valid; needs a UTC session time zone.
-WITH dp AS (
-    SELECT MMSI, BaseDateTime, count(*) AS record_count, count(DISTINCT (LAT, LON)) AS unique_positions
-    FROM valid GROUP BY MMSI, BaseDateTime HAVING count(*) > 1
-),
-flagged AS (
-    SELECT v.*,
-        nullif(concat_ws(',',
-            CASE WHEN v.LAT = 0.0 AND v.LON = 0.0 THEN 'zero_position' END,
-            CASE WHEN v.VesselName IS NULL OR v.IMO IS NULL OR v.CallSign IS NULL OR v.VesselType IS NULL
-                   OR v.Length IS NULL OR v.Width IS NULL OR v.Draft IS NULL OR v.Cargo IS NULL
-                 THEN 'missing_non_critical' END,
-            CASE WHEN dp.MMSI IS NOT NULL AND dp.unique_positions = 1 THEN 'exact_duplicate' END,
-            CASE WHEN dp.MMSI IS NOT NULL AND dp.unique_positions > 1 THEN 'same_time_diff_position' END
-        ), '') AS flag_reason,
-        dp.record_count
-    FROM valid v LEFT JOIN dp ON v.MMSI = dp.MMSI AND v.BaseDateTime = dp.BaseDateTime
-)
 SELECT
-    CAST(MMSI AS BIGINT) AS mmsi,
-    timezone('UTC', CAST(BaseDateTime AS TIMESTAMPTZ)) AS base_datetime,
-    CAST(LAT AS DECIMAL(10,6)) AS lat,
-    CAST(LON AS DECIMAL(10,6)) AS lon,
-    CAST(SOG AS DECIMAL(5,2)) AS sog,
-    CAST(COG AS DECIMAL(5,2)) AS cog,
-    CAST(round_even(Heading, 0) AS INTEGER) AS heading,
-    nullif(lower(trim(VesselName, ' ')), '') AS vessel_name,
-    nullif(upper(trim(CallSign, ' ')), '') AS call_sign,
-    CASE WHEN regexp_full_match(trim(IMO, ' '), 'IMO[0-9]{7}') THEN trim(IMO, ' ') END AS imo,
-    CAST(round_even(VesselType, 0) AS INTEGER) AS vessel_type,
-    CAST(round_even(Status, 0) AS INTEGER) AS status,
-    CAST(Length AS DECIMAL(6,2)) AS length,
-    CAST(Width AS DECIMAL(5,2)) AS width,
-    CAST(Draft AS DECIMAL(4,2)) AS draft,
-    nullif(CAST(round_even(Cargo, 0) AS INTEGER), 0) AS cargo,
+    MMSI AS mmsi,
+    timezone('UTC', BaseDateTime::TIMESTAMPTZ) AS base_datetime,
+    LAT::DECIMAL(10,6) AS lat, LON::DECIMAL(10,6) AS lon, SOG::DECIMAL(5,2) AS sog, COG::DECIMAL(5,2) AS cog,
+    round_even(Heading, 0)::INTEGER AS heading,
+    lower(nullif(trim(VesselName, ' '), '')) AS vessel_name,
+    upper(nullif(trim(CallSign, ' '), '')) AS call_sign,
+    nullif(regexp_extract(IMO, '^ *(IMO[0-9]{7}) *$', 1), '') AS imo,
+    round_even(VesselType, 0)::INTEGER AS vessel_type, round_even(Status, 0)::INTEGER AS status,
+    Length::DECIMAL(6,2) AS length, Width::DECIMAL(5,2) AS width, Draft::DECIMAL(4,2) AS draft,
+    nullif(round_even(Cargo, 0)::INTEGER, 0) AS cargo,
     nullif(trim(TransceiverClass, ' '), '') AS transceiver_class,
-    flag_reason,
-    CAST(coalesce(record_count, 1) AS BIGINT) AS duplicate_count,
-    LON AS point_lon,
-    LAT AS point_lat,
-    source_file
-FROM flagged
+    nullif(array_to_string(list_filter([
+        if((LAT, LON) = (0, 0), 'zero_position', NULL),
+        if(len(list_filter([VesselName, IMO, CallSign, VesselType::VARCHAR, Length::VARCHAR, Width::VARCHAR,
+                            Draft::VARCHAR, Cargo::VARCHAR], lambda v: v IS NULL)) > 0, 'missing_non_critical', NULL),
+        if(count(*) OVER same = 1, NULL,
+           if(min((LAT, LON)) OVER same = max((LAT, LON)) OVER same, 'exact_duplicate', 'same_time_diff_position'))
+    ], lambda label: label IS NOT NULL), ','), '') AS flag_reason,
+    count(*) OVER same AS duplicate_count,
+    LON AS point_lon, LAT AS point_lat, source_file
+FROM valid
+WINDOW same AS (PARTITION BY MMSI, BaseDateTime)

@@ -39,7 +39,7 @@ TURN_GAP_US = 300 * MICROS_PER_SECOND  # course-change hint only within five min
 
 def trusted_positions(cleaned: DataFrame) -> DataFrame:
     """Cleaned reports without any data-quality flag."""
-    return cleaned.filter(F.col("flag_reason").isNull() | (F.col("flag_reason") == ""))
+    return cleaned.filter(F.col("flag_reason").isNull())
 
 
 def trusted_legs(cleaned: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, seed: DataFrame | None = None) -> DataFrame:
@@ -123,7 +123,7 @@ def quality_score() -> Column:
         F.when(F.col("position_sequence") == 1, 0.8)
         .when(gap.isNull(), 0.3)
         .when(gap > 24 * HOUR, 0.4)
-        .when(dv.isNotNull() & (dv > 20), 0.5)
+        .when(dv > 20, 0.5)
         .when((gap <= 2 * HOUR) & F.col("distance_km_from_prev").isNotNull(), 1.0)
         .when(gap <= 6 * HOUR, 0.9)
         .otherwise(0.7)
@@ -168,7 +168,6 @@ def track_rows(
     labelled = cut_lineage(with_labels(leg_metrics(trusted_legs(cleaned, target_rows, seed))))
     running = with_running(
         labelled,
-        TRACK_ORDER,
         sums={
             "cumulative_distance_km": F.coalesce(F.col("distance_km_from_prev"), F.lit(0.0)),
             "_quality_total": F.col("position_quality_score"),
@@ -232,8 +231,8 @@ def track_seed(earlier_rows: DataFrame) -> DataFrame:
 
 
 def keep_in_track() -> Column:
-    """Track rows kept: quality of at least 0.3 and a gap of at most 72 hours."""
-    return (F.col("position_quality_score") >= 0.3) & (F.col("gap_us").isNull() | (F.col("gap_us") <= PRUNE_GAP_US))
+    """Track rows kept: those without a gap of more than 72 hours before them."""
+    return F.coalesce(F.col("gap_us") <= PRUNE_GAP_US, F.lit(True))
 
 
 def build_vessel_tracks(cleaned: DataFrame, at: dt.datetime, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ordering import TIE_BREAKERS
 from .requests import check_mmsi
 
 SUMMARY_FIELDS = [
@@ -36,7 +37,7 @@ def vessel_summary(cleaned: DataFrame, mmsi: int | None = None) -> DataFrame:
     """
     if check_mmsi(mmsi) is not None:
         cleaned = cleaned.filter(F.col("mmsi") == mmsi)
-    key = newest_first_key("base_datetime", POSITION_FIELDS + SUMMARY_FIELDS)
+    key = newest_first_key("base_datetime", TIE_BREAKERS + SUMMARY_FIELDS)
     newest = F.min_by(F.struct(*[F.col(c) for c in SUMMARY_FIELDS + ["base_datetime"]]), key)
     return (
         cleaned.groupBy("mmsi")
@@ -49,7 +50,7 @@ def latest_position(tracks: DataFrame, mmsi: int | None = None) -> DataFrame:
     """Each tracked vessel's newest track position; ``mmsi`` restricts it to one vessel."""
     if check_mmsi(mmsi) is not None:
         tracks = tracks.filter(F.col("mmsi") == mmsi)
-    key = newest_first_key("position_timestamp", POSITION_FIELDS)
+    key = newest_first_key("position_timestamp", TIE_BREAKERS)
     newest = F.min_by(F.struct(F.col("position_timestamp"), *[F.col(c) for c in POSITION_FIELDS]), key)
     return (
         tracks.groupBy("mmsi")

@@ -132,7 +132,6 @@ def with_previous(
 
 def with_running(
     df: DataFrame,
-    order: list[str],
     sums: dict[str, Column],
     trailing: dict[str, tuple[Column, int]] | None = None,
     key: str = "mmsi",
@@ -152,7 +151,7 @@ def with_running(
     first) for each trailing sum.
     """
     trailing = trailing or {}
-    w = Window.partitionBy(key, "_seg").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    w = Window.partitionBy(key, "_seg").orderBy("_lseq")  # the rank given before also decides ties
     staged = df.select("*", *[v.alias(f"_v_{n}") for n, v in sums.items()],
                        *[v.alias(f"_t_{n}") for n, (v, _) in trailing.items()])
 
