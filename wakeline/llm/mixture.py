@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.llm.joins import small_side
 from wakeline.session import cut_lineage
 
 #: Weights of the sources in code point order, repeating.
@@ -110,9 +111,9 @@ def mix(
             "source", "source_size", "target", F.coalesce(F.col("target") / F.nullif("liked_size", F.lit(0)), F.lit(0.0)).alias("rate")
         )
     )
-    ranked = _with_rank(sized, targets)
-    limits = _rank_limits(ranked, targets)
-    chosen = _with_rank(decided, limits)
+    ranked = _with_rank(sized, small_side(targets))
+    limits = cut_lineage(_rank_limits(ranked, targets))
+    chosen = _with_rank(decided, small_side(limits))  # texts stay where they are unless there are very many sources
     copies = F.col("certain") + F.when(F.col("rank") <= F.col("last_rank"), 1).otherwise(0)
     return chosen.select("row", "doc_id", "size", "source_size", "target", copies.cast("int").alias("copies"))
 

@@ -27,8 +27,8 @@ from wakeline.session import ship_library
 
 SPACE = "▁"
 #: Segments and piece pairs a worker remembers before it starts afresh.
-SEGMENT_CACHE = 500_000
-PAIR_CACHE = 1_000_000
+SEGMENT_CACHE = 400_000
+PAIR_CACHE = 250_000
 
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 

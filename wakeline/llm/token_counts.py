@@ -41,9 +41,10 @@ def frequent_words(docs: DataFrame, text: str = "text", limit: int = FREQUENT_WO
     merged = (
         words.groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("part"))
         .agg(F.expr(f"approx_top_k_accumulate(word, {2 * limit})").alias("sketch"))
+        .groupBy(F.lit("all"))  # gives no row, not an empty sketch, for an empty corpus
         .agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {2 * limit}), {limit})").alias("top"))
     )
-    return [entry["item"] for entry in merged.first()["top"] or []]
+    return [entry["item"] for row in merged.collect() for entry in row["top"]]
 
 
 class WordLengths(dict):
