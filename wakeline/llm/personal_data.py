@@ -99,8 +99,9 @@ def revealing_terms(spotted: DataFrame) -> DataFrame:
             )
         ).alias("context"),
     )
-    # The first and last word of a context may be cut off.
+    # The first and last word of a context may be cut off, so they don't count.
     words = F.split("context", _WORDS)
+    words = F.slice(words, F.lit(2), F.greatest(F.size(words) - 2, F.lit(0)))
     pairs = near.select(
         "key", "entity", F.xxhash64("context").alias("context"), F.explode(F.array_distinct(words)).alias("term")
     ).where(F.length("term") >= SHORTEST_TERM)
@@ -111,6 +112,14 @@ def revealing_terms(spotted: DataFrame) -> DataFrame:
         .agg(F.sum("docs").alias("together"), F.count(F.lit(1)).alias("contexts"))
         .where(F.col("contexts") >= CONTEXTS)
     )
+    # At least as many documents have a term as have it near any entity.  Where these alone are
+    # too many for the share, the term can't reveal the entity and needs no count over all texts.
+    near_any = pairs.groupBy(F.col("term").alias("near_term")).agg(F.count_distinct("key").alias("near_any"))
+    joint = cut_lineage(
+        joint.join(near_any, F.col("term") == F.col("near_term"))
+        .where(F.col("together") >= SHARE * F.col("near_any"))
+        .drop("near_term", "near_any")
+    )
     terms = small_side(cut_lineage(joint.select(F.col("term").alias("wanted")).distinct()))
     with_term = (
         spotted.select(F.explode(F.array_distinct(F.split(F.lower("text"), _WORDS))).alias("word"))
