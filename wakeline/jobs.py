@@ -431,7 +431,8 @@ def speed_outlier_filter(spark: SparkSession, tables_dir: str, max_speed_kph: fl
 
 
 def _fleet_thinned(spark: SparkSession, tables_dir: str, max_points: int) -> DataFrame:
-    filtered = H.speed_outlier_filter(H.positions(cleaned_reports(spark, tables_dir, reuse=True)))
+    # Ranking reads the walked tracks several times: store them once.
+    filtered = cut_lineage(H.speed_outlier_filter(H.positions(cleaned_reports(spark, tables_dir, reuse=True))))
     return H.downsample_tracks(filtered, max_points)
 
 

@@ -41,7 +41,7 @@ def add_segments(
     key: str = "mmsi",
     target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
-    """Add ``_seg``: 0 for ordinary vessels, a time-slice number for heavy ones.
+    """Add ``_seg``: 0 for ordinary vessels, a time-slice number from 1 on for heavy ones.
 
     ``time_col`` must be non-NULL.  Segments are consecutive in time, so
     every report of segment s precedes every report of segment s + 1.
@@ -53,16 +53,17 @@ def add_segments(
         .filter(F.col("_n") > target_rows)
         .select(
             F.col(key),
+            F.col("_t0"),
             F.greatest(F.lit(MIN_SEGMENT_MICROS), F.ceil(span * F.lit(float(target_rows)) / F.col("_n")))
             .cast("long")
             .alias("_width"),
         )
     )
-    t_us = micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time_col))
+    slice_number = 1 + F.floor(micros_between(F.col("_t0"), F.col(time_col)) / F.col("_width"))
     return (
         df.join(F.broadcast(heavy), key, "left")
-        .withColumn("_seg", F.coalesce(F.floor(t_us / F.col("_width")), F.lit(0)).cast("long"))
-        .drop("_width")
+        .withColumn("_seg", F.coalesce(slice_number, F.lit(0)).cast("long"))
+        .drop("_width", "_t0")
     )
 
 
