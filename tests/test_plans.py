@@ -26,3 +26,8 @@ def test_display_tracks_use_python_only_for_the_walk(spark, data_root):
     plan = _plan(jobs.display_tracks(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("FlatMapGroupsInPandas") == 1
     assert "BatchEvalPython" not in plan
+
+
+def test_fleet_thinning_ranks_stored_walked_tracks(spark, data_root):
+    plan = _plan(jobs.downsample_fleet_tracks(spark, os.path.join(data_root, "sf0.001")))
+    assert "InPandas" not in plan

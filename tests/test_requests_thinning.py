@@ -74,6 +74,21 @@ def test_walk_vectors(spark):
     assert run([50, 10, 10.1]) == [50]
 
 
+def test_walk_links_segments_across_gaps_and_far_emitters(spark):
+    # Made-up reports of one vessel id used by three far apart ships, with rests of days to years between.
+    rng, at, rows = np.random.default_rng(5), dt.datetime(1969, 12, 1), []
+    for i in range(400):
+        at += dt.timedelta(minutes=int(rng.integers(0, 40))) if i % 90 else dt.timedelta(days=int(rng.choice([3, 6, 700])))
+        ship = int(rng.integers(0, 3))
+        rows.append((366000001, at, float(ship * 40 - 30), ship * 110.0 + i / 100, 1.0, float(i), 0))
+    schema = "mmsi long, timestamp timestamp_ntz, lat double, lon double, sog double, cog double, heading int"
+    points = spark.createDataFrame(rows, schema)
+    want = [r["cog"] for r in plausible(sorted((dict(zip(points.columns, r)) for r in rows), key=_sort_key))]
+    for target_rows in (9, 60, 1000):
+        kept = H.speed_outlier_filter(points, target_rows=target_rows)
+        assert [r.cog for r in kept.orderBy("timestamp").collect()] == want
+
+
 @pytest.mark.parametrize("target_rows", [40, 10_000_000])
 def test_fleet_speed_filter_and_thinning_match_brute_force(spark, sf01, target_rows):
     pts = H.positions(jobs.cleaned_reports(spark, sf01, AT))
