@@ -32,12 +32,14 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when it is unset
-    (a local session) a fresh private folder is created and registered.
+    The cluster names it in ``spark.checkpoint.dir``.  A local session without
+    one gets a fresh private folder; on a cluster that is an error.
     """
     sc = _context(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
     if not configured:
+        if sc is None or not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="wakeline-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if sc is not None and not sc.getCheckpointDir():
