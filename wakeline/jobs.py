@@ -23,6 +23,7 @@ from .operators import requests as Q
 from .operators import thinning as H
 from .operators import tracks as T
 from .operators import vessels as V
+from .operators import voyages as Y
 from .plans import refresh as P
 from .sources import ingest as I
 from .functions.times import micros_between
@@ -626,8 +627,7 @@ def traffic_density(spark: SparkSession, tables_dir: str, cells_per_degree: int
 
     A vessel's reports at one instant count once per cell, so repeated rows and resent files change nothing.
     """
-    cleaned = cleaned_reports(spark, tables_dir)
-    placed = cleaned.where(~F.coalesce(F.contains("flag_reason", F.lit("zero_position")), F.lit(False)))
+    placed = Y.placed_reports(cleaned_reports(spark, tables_dir))
     east = F.when(F.col("lon") == 180, F.lit(-180)).otherwise(F.col("lon"))
     cells = placed.select(
         F.to_date("base_datetime").alias("day"),
@@ -639,3 +639,20 @@ def traffic_density(spark: SparkSession, tables_dir: str, cells_per_degree: int
     cell = ["day", "cell_lat", "cell_lon"]
     per_vessel = cells.distinct().groupBy(*cell, "mmsi").agg(F.count(F.lit(1)).alias("reports"))
     return per_vessel.groupBy(*cell).agg(F.sum("reports").alias("reports"), F.count(F.lit(1)).alias("vessels"))
+
+
+def vessel_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and how long each vessel lay still."""
+    return Y.vessel_stops(cleaned_reports(spark, tables_dir, reuse=True))
+
+
+def build_vessel_registry(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Names, IMO numbers, call signs and types each vessel id reported, with their times; stored as a table."""
+    path = _out(spark, out_dir, "registry")
+    materialize(Y.vessel_registry(cleaned_reports(spark, tables_dir)), path, "valid_from")
+    return scan_table(spark, path)
+
+
+def vessel_encounters(spark: SparkSession, tables_dir: str, distance_km: float = 1.0, seconds: float = 300) -> DataFrame:
+    """Pairs of vessels that came close to each other at about the same time."""
+    return Y.vessel_encounters(cleaned_reports(spark, tables_dir, reuse=True), distance_km, seconds)
