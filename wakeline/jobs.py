@@ -341,28 +341,22 @@ def top_reporting_vessels(spark: SparkSession, tables_dir: str, k: int = 20) ->
 # ---------------------------------------------------------------- requests and display tracks
 
 
-# Request tables above this many rows are joined without broadcasting.
-BROADCAST_REQUEST_ROWS = 1_000_000
-
-
 def _requests(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     use_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    """Broadcast ``df`` only after checking it is small."""
-    return F.broadcast(df) if df.count() <= BROADCAST_REQUEST_ROWS else df
-
-
 def request_argument_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every track and anomaly request with its first argument error (NULL when valid)."""
     return Q.request_argument_errors(_requests(spark, tables_dir, "track_requests"), _requests(spark, tables_dir, "anomaly_requests"))
 
 
 def _matched_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid = _maybe_broadcast(Q.valid_track_requests(_requests(spark, tables_dir, "track_requests")))
-    return H.request_positions(valid, H.positions(cleaned_reports(spark, tables_dir, reuse=True)))
+    valid = Q.valid_track_requests(_requests(spark, tables_dir, "track_requests"))
+    # Flags depend on a vessel's own reports only, so other vessels need no cleaning.
+    vessels = valid.select(F.col("mmsi").alias("MMSI")).distinct()
+    asked = raw_reports(spark, tables_dir).join(vessels, "MMSI", "left_semi")
+    return H.request_positions(valid, cut_lineage(H.positions(C.clean_reports(asked, run_time()))))
 
 
 def request_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -474,8 +468,7 @@ def _anomaly_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
 def filter_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid anomaly request, every detected anomaly matching its vessel and since filters."""
     valid, events = _anomaly_inputs(spark, tables_dir)
-    small = valid.count() <= BROADCAST_REQUEST_ROWS
-    matched = L.match_anomalies(valid, events, small)
+    matched = L.match_anomalies(valid, events)
     return matched.select("request_id", "mmsi", "position_timestamp", "anomaly_type", "details")
 
 

@@ -73,5 +73,3 @@ MOVEMENT_LABELS = [
 # Valid MMSI range (nine digits), inclusive.
 MMSI_MIN = 100000000
 MMSI_MAX = 999999999
-
-POSITION_COLUMNS = ["timestamp", "lat", "lon", "sog", "cog", "heading"]
