@@ -26,8 +26,11 @@ SENSITIVE_NAMES = {
     "apikey": 3, "privatekey": 3, "accesskey": 3, "signingkey": 3, "auth": 2, "bearer": 2, "key": 1,
 }
 LEAST_SCORE = 5.0
-#: A literal's characters have this much information each before they give full points.
-FULL_BITS = 3.5
+#: A literal's characters have this much information each before they give full points; letters
+#: mixed with digits need only this share of what so short a literal can have.
+FULL_BITS, FULL_SHARE = 3.5, 0.8
+#: Long literals whose runs of like characters are at most this long on average read like no words.
+WORDLESS_RUN = 3.5
 #: Shortest literal, and how far left of an assignment sign its name may start.
 LEAST_LITERAL, LONGEST_NAME = 8, 80
 
@@ -41,6 +44,7 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _SIGN = re.compile(r":=|=>|=+|:")
 _NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)["'\]]{0,2}[ \t]*$""")
 _VALUE = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([A-Za-z0-9+/_.=$@!%&*~-]+))""")
+_RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _PLACEHOLDER = re.compile(r"\$|[{<]|example|changeme|placeholder|x{4}|\*{3}", re.IGNORECASE)
 
 
@@ -76,11 +80,19 @@ def _name_points(name: str) -> int:
 
 
 def _randomness(literal: str) -> float:
-    """0 to 3 points: information per character, with mixed kinds of characters counting for more."""
+    """0 to 4.5 points: information per character, with mixed kinds of characters counting for more.
+
+    The last 1.5 points are for long literals without words, so that they suffice under any sensitive name.
+    """
     counts = Counter(literal)
     bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
     kinds = sum(bool(re.search(kind, literal)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    return min(1.0, bits / FULL_BITS) * min(3, kinds + 0.5 * (len(literal) >= 16))
+    mixed = re.search("[A-Za-z]", literal) and re.search("[0-9]", literal)
+    full = min(FULL_BITS, FULL_SHARE * math.log2(len(literal))) if mixed else FULL_BITS
+    runs = _RUN.findall(literal)
+    long = len(literal) >= 16
+    wordless = long and mixed and sum(map(len, runs)) <= WORDLESS_RUN * len(runs)
+    return min(1.0, bits / full) * (min(3, kinds + 0.5 * long) + 1.5 * bool(wordless))
 
 
 def sensitive_literals(text: str) -> list[tuple[int, int, int]]:
