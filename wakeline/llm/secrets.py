@@ -45,7 +45,14 @@ _SIGN = re.compile(r":=|=>|=+|:")
 _NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)["'\]]{0,2}[ \t]*$""")
 _VALUE = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([A-Za-z0-9+/_.=$@!%&*~-]+))""")
 _RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
-_PLACEHOLDER = re.compile(r"\$|[{<]|example|changeme|placeholder|x{4}|\*{3}", re.IGNORECASE)
+#: Whole literals that stand for a value given elsewhere, like ${NAME}, $NAME, {{name}}, {name}, $(command) or
+#: <name>, or several of these in a row, and whole literals made of filler words.
+_PLACEHOLDER = re.compile(
+    r"""(?:(?:\$?\{\{[^{}]*\}\}|\$?\{[\w.]*\W{0,2}\}|\$[A-Za-z_][A-Za-z]*[0-9]*(?:_[A-Za-z]*[0-9]*)*|\$\([^()]*\)|<[^<>]*>)[:/@.]*)++
+    |(?=.*(?:example|changeme|placeholder|x{4}|\*{3}))
+    (?:example|change|me|placeholder|x{4,}|your|my|the|here|password|secret|token|api|access|key|value|[0-9_\W])++""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 def fixed_forms(text: str) -> list[tuple[int, int, int]]:
@@ -108,7 +115,7 @@ def sensitive_literals(text: str) -> list[tuple[int, int, int]]:
         literals[name] = held
         points = _name_points(name)
         for literal, start, end in held if points else ():
-            if len(literal) >= LEAST_LITERAL and " " not in literal and not _PLACEHOLDER.search(literal):
+            if len(literal) >= LEAST_LITERAL and " " not in literal and not _PLACEHOLDER.fullmatch(literal):
                 if points + _randomness(literal) >= LEAST_SCORE:
                     found.add((start, 3, end))
     return sorted(found)
