@@ -82,30 +82,52 @@ def base_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
+def without_spans(text: Column, spans: Column) -> Column:
+    """The text with blanks in place of its spans, so that all places stay the same."""
+
+    def blank(left: Column, span: Column) -> Column:
+        length = span["end"] - span["start"]
+        return F.overlay(left, F.repeat(F.lit(" "), length), span["start"] + 1, length)
+
+    return F.when(F.size(spans) > 0, F.aggregate(spans, text, blank)).otherwise(text)
+
+
+def _near_words(text: Column, span: Column) -> Column:
+    """Distinct words within NEAR characters of a span, without those that this limit may have cut off."""
+    words = F.split(_context(text, span), _WORDS)
+    return F.array_distinct(F.slice(words, F.lit(2), F.greatest(F.size(words) - 2, F.lit(0))))
+
+
+def _context(text: Column, span: Column) -> Column:
+    before = F.substring(text, F.greatest(F.lit(1), span["start"] + 1 - NEAR), F.least(F.lit(NEAR), span["start"]))
+    return F.lower(F.concat_ws(" ", before, F.substring(text, span["end"] + 1, F.lit(NEAR))))
+
+
 def revealing_terms(spotted: DataFrame) -> DataFrame:
     """Terms and the entities they reveal: entity, term.
 
     ``spotted`` has key, text and spans per document.  Documents are counted
-    once per term; contexts that repeat word for word count once.
+    once per term; contexts that repeat word for word count once.  A word of the
+    entity itself, such as the user name of an address, is counted where it
+    stands outside all addresses and numbers.
     """
-    near = spotted.select("key", "text", F.explode("spans").alias("span")).select(
-        "key",
-        F.lower(F.col("span.value")).alias("entity"),
-        F.lower(
-            F.concat_ws(
-                " ",
-                F.substring("text", F.greatest(F.lit(1), F.col("span.start") + 1 - NEAR), F.least(F.lit(NEAR), F.col("span.start"))),
-                F.substring("text", F.col("span.end") + 1, F.lit(NEAR)),
-            )
-        ).alias("context"),
+    loose = spotted.where(F.size("spans") > 0).withColumn("loose", without_spans(F.col("text"), F.col("spans")))
+
+    def near_span(span: Column) -> Column:
+        entity = F.lower(span["value"])
+        # Words of the entity itself only tell something where they stand outside all addresses and numbers.
+        others = F.filter(_near_words(F.col("text"), span), lambda w: (F.length(w) >= SHORTEST_TERM) & ~F.contains(entity, w))
+        own = F.filter(_near_words(F.col("loose"), span), lambda w: (F.length(w) >= SHORTEST_TERM) & F.contains(entity, w))
+        context = F.xxhash64(_context(F.col("text"), span))
+        return F.struct(entity.alias("entity"), context.alias("context"), F.concat(others, own).alias("terms"))
+
+    words, loose_words = (F.split(F.lower(c), _WORDS) for c in ("text", "loose"))
+    held = cut_lineage(
+        loose.select("key", F.transform("spans", near_span).alias("near"), F.array_except(words, loose_words).alias("inside"))
     )
-    # The first and last word of a context may be cut off, so they don't count.
-    words = F.split("context", _WORDS)
-    words = F.slice(words, F.lit(2), F.greatest(F.size(words) - 2, F.lit(0)))
-    pairs = near.select(
-        "key", "entity", F.xxhash64("context").alias("context"), F.explode(F.array_distinct(words)).alias("term")
-    ).where(F.length("term") >= SHORTEST_TERM)
-    pairs = pairs.where(~F.contains("entity", F.col("term")))
+    near = held.select("key", F.inline("near"))
+    pairs = near.select("key", "entity", "context", F.explode("terms").alias("term"))
+    own = F.contains("entity", F.col("term"))
     joint = cut_lineage(
         pairs.groupBy("entity", "term", "context").agg(F.count_distinct("key").alias("docs"))
         .groupBy("entity", "term")
@@ -114,11 +136,11 @@ def revealing_terms(spotted: DataFrame) -> DataFrame:
     )
     # At least as many documents have a term as have it near any entity.  Where these alone are
     # too many for the share, the term can't reveal the entity and needs no count over all texts.
-    near_any = pairs.groupBy(F.col("term").alias("near_term")).agg(F.count_distinct("key").alias("near_any"))
+    near_any = pairs.groupBy(F.col("term").alias("near_term"), own.alias("near_own")).agg(F.count_distinct("key").alias("near_any"))
     joint = cut_lineage(
-        joint.join(near_any, F.col("term") == F.col("near_term"))
+        joint.join(near_any, (F.col("term") == F.col("near_term")) & (own == F.col("near_own")))
         .where(F.col("together") >= SHARE * F.col("near_any"))
-        .drop("near_term", "near_any")
+        .drop("near_term", "near_own", "near_any")
     )
     terms = small_side(cut_lineage(joint.select(F.col("term").alias("wanted")).distinct()))
     with_term = (
@@ -128,11 +150,14 @@ def revealing_terms(spotted: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("with_term"))
     )
     with_entity = near.groupBy(F.col("entity").alias("of")).agg(F.count_distinct("key").alias("with_entity"))
+    only_inside = held.select(F.explode("inside").alias("inside")).groupBy("inside").agg(F.count(F.lit(1)).alias("only_inside"))
     documents = spotted.count()
-    share = F.col("together") / F.col("with_term")
+    not_loose = F.when(own, F.coalesce("only_inside", F.lit(0))).otherwise(0)
+    share = F.col("together") / (F.col("with_term") - not_loose)
     return (
         joint.join(with_term, F.col("term") == F.col("wanted"))
         .join(with_entity, F.col("entity") == F.col("of"))
+        .join(only_inside, F.col("term") == F.col("inside"), "left")
         .where((share >= SHARE) & (F.log2(share * documents / F.col("with_entity")) >= BITS))
         .select("entity", "term")
     )
@@ -159,7 +184,8 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}_])(?:"), F.array_join("words", "|"), F.lit(r")(?![\p{L}\p{N}_])"))
     joined = spotted.join(owned, F.col("key") == F.col("of"), "left")
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
-    terms = F.coalesce(F.when(F.col("words").isNotNull(), _located(F.col("text"), pattern, "term")), none)
+    loose = without_spans(F.col("text"), F.col("spans"))
+    terms = F.coalesce(F.when(F.col("words").isNotNull(), _located(loose, pattern, "term")), none)
     return joined.select("doc_id", "text", F.col("spans").alias("base"), terms.alias("terms"))
 
 
