@@ -95,7 +95,9 @@ def without_spans(text: Column, spans: Column) -> Column:
 def _near_words(text: Column, span: Column) -> Column:
     """Distinct words within NEAR characters of a span, without those that this limit may have cut off."""
     words = F.split(_context(text, span), _WORDS)
-    return F.array_distinct(F.slice(words, F.lit(2), F.greatest(F.size(words) - 2, F.lit(0))))
+    cut_before = (span["start"] > NEAR).cast("int")
+    cut_after = (F.length(text) > span["end"] + NEAR).cast("int")
+    return F.array_distinct(F.slice(words, cut_before + 1, F.greatest(F.size(words) - cut_before - cut_after, F.lit(0))))
 
 
 def _context(text: Column, span: Column) -> Column:
