@@ -80,7 +80,8 @@ def _index_block(keys: list[int], ids: list[int], phrases: list[np.ndarray], sli
     """Index entries of one block by slice, and the phrases already settled inside the block.
 
     Of each phrase only the smallest document of the block is sent on, so a
-    phrase that most documents share costs one entry per block.
+    phrase that most documents share costs one entry per block.  Different
+    documents that share the smallest id are all sent, as none settles another.
     """
     doc_of = np.repeat(np.arange(len(ids)), [len(p) for p in phrases])
     hashes, id_of = np.concatenate(phrases), np.array(ids, np.int64)[doc_of]
@@ -89,7 +90,11 @@ def _index_block(keys: list[int], ids: list[int], phrases: list[np.ndarray], sli
     least = np.repeat(id_of[order][starts], np.diff(np.r_[starts, len(order)]))
     settled = np.zeros(len(hashes), bool)
     settled[order] = id_of[order] > least
-    sent = np.sort(order[starts])
+    # Rows with the same key are the same document, so the first one speaks for all.
+    first_row = np.zeros(len(keys), bool)
+    first_row[np.unique(np.array(keys, np.int64), return_index=True)[1]] = True
+    new = np.r_[True, (hashes[order][1:] != hashes[order][:-1]) | (doc_of[order][1:] != doc_of[order][:-1])][: len(order)]
+    sent = np.sort(order[new & (id_of[order] == least) & first_row[doc_of[order]]])
 
     # Documents are told apart by the slice first, so each record is one run of the sorted entries.
     slice_of = ((hashes[sent] >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
