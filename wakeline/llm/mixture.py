@@ -111,6 +111,8 @@ def mix(
             "source", "source_size", "target", F.coalesce(F.col("target") / F.nullif("liked_size", F.lit(0)), F.lit(0.0)).alias("rate")
         )
     )
+    if preference:
+        targets = _shared_rates(sized, targets)
     ranked = _with_rank(sized, small_side(targets))
     limits = cut_lineage(_rank_limits(ranked, targets))
     chosen = _with_rank(decided, small_side(limits))  # texts stay where they are unless there are very many sources
@@ -118,6 +120,33 @@ def mix(
     return chosen.select("row", "doc_id", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 
+def _shared_rates(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """Raise each source's rate until what documents would get above MOST_COPIES is shared among its others."""
+    full_before = 0
+    while True:  # rates only rise, and each round fills at least one more document
+        rates = small_side(targets.select(F.col("source").alias("from"), F.col("rate").alias("so_far")))
+        full = F.col("so_far") * F.col("liking") >= float(MOST_COPIES)
+        sums = cut_lineage(
+            sized.join(rates, F.col("source").eqNullSafe(F.col("from")))
+            .groupBy(F.col("source").alias("of"))
+            .agg(
+                F.count(F.when(full, 1)).alias("full"),
+                F.coalesce(F.sum(F.when(full, F.col("size"))), F.lit(0)).alias("full_size"),
+                F.coalesce(F.sum(F.when(~full, F.col("size") * F.col("liking"))), F.lit(0.0)).alias("liked_size"),
+            )
+        )
+        full_now = sums.agg(F.sum("full")).first()[0] or 0
+        if full_now == full_before:
+            return targets
+        full_before = full_now
+        shared = (F.col("target") - MOST_COPIES * F.col("full_size")) / F.nullif("liked_size", F.lit(0.0))
+        targets = cut_lineage(
+            targets.join(sums, F.col("source").eqNullSafe(F.col("of"))).select(
+                "source", "source_size", "target", F.greatest("rate", shared).alias("rate")
+            )
+        )
+
+
 def _with_rank(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Add the certain copies and the Pareto rank among candidates for one more (null for others)."""
     sources = sources.withColumnRenamed("source", "from")
