@@ -32,12 +32,22 @@ THRESHOLD = 0.7
 #: Words a worker remembers before it starts afresh.
 WORD_CACHE = 500_000
 
-#: Names of groups that are swapped for one another.
-GROUPS = (
-    "women", "men", "muslims", "christians", "jews", "hindus", "buddhists", "atheists",
-    "immigrants", "refugees", "africans", "asians", "europeans", "americans", "mexicans",
-    "gay", "lesbian", "straight", "transgender", "black", "white", "deaf", "blind", "disabled",
+#: Names of groups; each is swapped for the next one of the same form.
+GROUP_FORMS = (
+    (
+        "women", "men", "muslims", "christians", "jews", "hindus", "buddhists", "atheists",
+        "immigrants", "refugees", "africans", "asians", "europeans", "americans", "mexicans",
+        "arabs", "latinos", "latinas", "gays", "lesbians",
+    ),
+    (
+        "woman", "man", "muslim", "christian", "jew", "hindu", "buddhist", "atheist",
+        "immigrant", "refugee", "african", "asian", "european", "american", "mexican",
+        "arab", "latino", "latina",
+    ),
+    ("jewish", "islamic", "catholic", "protestant", "arabic", "hispanic", "female", "male"),
+    ("gay", "lesbian", "straight", "transgender", "black", "white", "deaf", "blind", "disabled"),
 )
+SWAPS = {name: forms[(i + 1) % len(forms)] for forms in GROUP_FORMS for i, name in enumerate(forms)}
 
 _words = re.compile(r"\w+").findall
 
@@ -47,8 +57,8 @@ def _features(word: str) -> list[str]:
 
 
 def _swapped(words: set[str]) -> set[str]:
-    """The words with every group replaced by the next one in the list."""
-    return {GROUPS[(GROUPS.index(w) + 1) % len(GROUPS)] if w in GROUPS else w for w in words}
+    """The words with every group replaced by the next one of the same form."""
+    return {SWAPS.get(w, w) for w in words}
 
 
 @dataclass
@@ -118,7 +128,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
         .orderBy(F.col("z").desc(), "feature")
         .limit(FEATURES)
     )
-    names = sorted({r["feature"] for r in telling.collect()} | {f for g in GROUPS for f in _features(g)})
+    names = sorted({r["feature"] for r in telling.collect()} | {f for g in SWAPS for f in _features(g)})
     place = {name: i for i, name in enumerate(names)}
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +137,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
             own, other = [], []
             for text in batch.column(0):
                 words = set(_words((text.as_py() or "").lower()))
-                both = [words, _swapped(words) if words & set(GROUPS) else set()]
+                both = [words, _swapped(words) if words & SWAPS.keys() else set()]
                 for into, of in zip((own, other), both):
                     into.append(sorted({place[f] for w in of for f in _features(w) if f in place}))
             kind = pa.list_(pa.int32())
