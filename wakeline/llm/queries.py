@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from wakeline.llm import (
     exact_copies,
+    merkle,
     mixture,
     personal_data,
     repeated_passages,
     secrets,
     sentence_pieces,
     simhash,
+    source_divergence,
     token_counts,
     toxicity,
     vector_search,
@@ -120,3 +122,32 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document repeat passages of earlier ones, and a digest of the rest."""
     return repeated_passages.removal_digests(_table(spark, tables_dir, "documents"))
+
+
+def source_divergence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each of them apart."""
+    return source_divergence.divergence(_table(spark, tables_dir, "documents"))
+
+
+def tamper_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle proof for each document, and whether it tells documents that were changed afterwards.
+
+    The change, one more character in ``n_chars``, is made to about a seventh of the documents.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+
+    def leaf(n_chars: Column) -> Column:
+        return merkle.leaf(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    now = F.when(changed & F.col("n_chars").isNotNull(), leaf(F.col("n_chars") + 1))
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), now.alias("now"))
+    proven = merkle.manifest(leaves, "lang", "doc_id", "leaf").select("row.*", "subroot", "path", "root")
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.digest(merkle.siblings(F.col("path"))).alias("proof_sha256"),
+        merkle.folded(F.coalesce("now", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
