@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm import (
     exact_copies,
+    largest_products,
     merkle,
     mixture,
     personal_data,
@@ -129,6 +130,11 @@ def source_divergence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_divergence.divergence(_table(spark, tables_dir, "documents"))
 
 
+def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with exactly the largest products, for every fiftieth embedding."""
+    return largest_products.largest_products(_table(spark, tables_dir, "embeddings"), query_every=50, k=5)
+
+
 def tamper_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A Merkle proof for each document, and whether it tells documents that were changed afterwards.
 
