@@ -24,14 +24,16 @@ from .operators import thinning as H
 from .operators import tracks as T
 from .operators import vessels as V
 from .operators import voyages as Y
+from .operators.answers import answer_requests
 from .plans import refresh as P
+from .plans.withdraw import last_arrived, withdraw_files
 from .sources import ingest as I
 from .functions.times import micros_between
 from .plans.vessel_scan import DEFAULT_TARGET_ROWS, with_previous
 from .schemas import FLAG_LABELS
 from .session import cut_lineage, scratch_dir, use_utc
 from .sources.reports import load_reports
-from .sources.tables import materialize, register_table, scan_table
+from .sources.tables import current_version, materialize, register_table, scan_table
 
 ANOMALY_VIEW = "mart_detected_anomalies"
 
@@ -382,6 +384,33 @@ def display_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _display(spark, tables_dir)
 
 
+def vessel_display_track(
+    spark: SparkSession, tables_dir: str, mmsi: int | None = None, start: str | None = None, end: str | None = None,
+    max_points: int = Q.DEFAULT_MAX_POINTS, max_speed_kph: float = 200.0,
+) -> DataFrame:
+    """One vessel's display track; by default of the vessel with the most cleaned reports (then the smallest id).
+
+    Takes the same arguments as a track request and raises a ValueError that names the first wrong one.
+    """
+    use_utc(spark)
+    if not max_speed_kph > 0:
+        raise ValueError("max_speed_kph must be positive")
+    if mmsi is None:
+        counts = raw_reports(spark, tables_dir).where(C.is_valid()).groupBy("MMSI").count()
+        busiest = counts.orderBy(F.col("count").desc(), "MMSI").first()
+        if busiest is not None:
+            mmsi = busiest.MMSI
+    request = spark.createDataFrame(
+        [(0, mmsi, start, end, max_points)], "request_id long, mmsi long, start_time string, end_time string, max_points int"
+    )
+    error = Q.track_request_errors(request).first().error
+    if error:
+        raise ValueError(f"{error} is not valid")
+    own = C.clean_reports(raw_reports(spark, tables_dir).where(F.col("MMSI") == F.lit(mmsi)), run_time())
+    earliest = H.earliest_request_positions(H.request_positions(Q.valid_track_requests(request), cut_lineage(H.positions(own))))
+    return H.display_tracks(earliest, max_speed_kph).drop("request_id")
+
+
 def _valid_track_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.valid_track_requests(_requests(spark, tables_dir, "track_requests")).select("request_id")
 
@@ -562,6 +591,34 @@ def refresh_all(
     return P.refresh(spark, _delivered(spark, tables_dir), _feeds(spark, tables_dir), warehouse, run_time(at), stages)
 
 
+def answer_stored_requests(
+    spark: SparkSession, tables_dir: str, warehouse: str | None = None, request_id: int | None = None
+) -> DataFrame:
+    """Answer all track and anomaly requests, or one, from the tables of the last refresh.
+
+    ``warehouse`` is the folder that :func:`refresh_all` filled; without it the tables are built first.
+    """
+    warehouse = warehouse or _refreshed(spark, tables_dir)
+    requests = [_requests(spark, tables_dir, name) for name in ("track_requests", "anomaly_requests")]
+    stored = [current_version(spark, warehouse, name) for name in ("cleaned", "tracks", "anomalies")]
+    return answer_requests(*requests, *stored, request_id)
+
+
+def withdraw_feed_files(
+    spark: SparkSession, tables_dir: str, warehouse: str | None = None, files: list[str] | None = None
+) -> DataFrame:
+    """Take faulty files, by default the newest delivered one, back out of all stored tables; returns the tracks."""
+    warehouse = warehouse or _refreshed(spark, tables_dir)
+    files = last_arrived(_feeds(spark, tables_dir), _delivered(spark, tables_dir)) if files is None else files
+    return withdraw_files(spark, warehouse, files, run_time())
+
+
+def _refreshed(spark: SparkSession, tables_dir: str) -> str:
+    warehouse = _out(spark, None, "warehouse")
+    refresh_all(spark, tables_dir, warehouse)
+    return warehouse
+
+
 # ---------------------------------------------------------------- activity reports
 
 

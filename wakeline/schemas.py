@@ -29,6 +29,10 @@ RAW_REPORT_SCHEMA = T.StructType(
         T.StructField("TransceiverClass", T.StringType()),
     ]
 )
+#: The raw table; a file's name is text even if it looks like a number.
+RAW_TABLE_SCHEMA = T.StructType(
+    RAW_REPORT_SCHEMA.fields + [T.StructField("source_file", T.StringType()), T.StructField("ingested_at", T.TimestampType())]
+)
 REPORT_COLUMNS = [f.name for f in RAW_REPORT_SCHEMA.fields]
 TEXT_COLUMNS = [f.name for f in RAW_REPORT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
 DOUBLE_COLUMNS = [f.name for f in RAW_REPORT_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)]

@@ -9,19 +9,12 @@ become NULL before anything else looks at the values.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from ..schemas import DOUBLE_COLUMNS, MISSING_TOKENS, RAW_REPORT_SCHEMA, REPORT_COLUMNS, TEXT_COLUMNS
-from ..session import ship_library
-
-#: Fields read of a CSV record; further ones are ignored.
-MOST_CSV_COLUMNS = 64
+from .csv_records import read_records
 
 
 def _typed(df: DataFrame, keep: list[str]) -> DataFrame:
@@ -41,43 +34,17 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
 def read_ais_csv(spark: SparkSession, path: str, source_column: str | None = "source_file") -> DataFrame:
     """Read AIS CSV files, each with a header row that gives the order of its own columns.
 
-    Columns are matched by name; other ones are left out, absent ones are NULL,
+    Columns are matched by name, wherever they stand; other ones are left out, absent ones are NULL,
     and so are missing-value tokens and numbers that can't be read.  Text is
-    otherwise unchanged, line breaks and outer blanks included; only where lines
-    end in CR LF, such breaks inside a text become LF.  The name of the file goes
+    otherwise unchanged, line breaks and outer blanks included.  The name of the file goes
     to ``source_column``; files delivered in parts lie in folders named
-    ``source_file=<name>``.
+    ``source_file=<name>``.  Large files are read by many tasks.
     """
-    fields = [f"field{i}" for i in range(MOST_CSV_COLUMNS)]
-    records = (
-        spark.read.schema(", ".join(f"{c} string" for c in [*fields, "source_file"]))
-        # A record can span lines, so a file is read by one task, its header first.
-        .options(header=False, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(path)
-        .select("_metadata.file_path", F.coalesce("source_file", "_metadata.file_name").alias("source_file"), *fields)
-    )
-    ship_library(spark)
-    text = records.mapInArrow(_by_header, ", ".join(f"{c} string" for c in ["source_file", *REPORT_COLUMNS]))
+    text = read_records(spark, path, REPORT_COLUMNS)
     typed = text.select(*[_read_value(f).alias(f.name) for f in RAW_REPORT_SCHEMA.fields], F.col("source_file").alias(source_column or "source_file"))
     return normalize_missing(typed if source_column else typed.drop("source_file"))
 
 
-def _by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the fields of every file in one order, by the names in the file's first record."""
-    current, place = None, {}
-    for batch in batches:
-        files = batch.column(0).to_numpy(zero_copy_only=False)
-        starts = [0, *(np.flatnonzero(files[1:] != files[:-1]) + 1)] if len(files) else []
-        for start, end in zip(starts, [*starts[1:], len(files)]):
-            if files[start] != current:
-                current = files[start]
-                place = {str(column[start]).strip("\ufeff "): i for i, column in enumerate(batch.columns) if i > 1}
-                start += 1
-            part = batch.slice(start, end - start)
-            columns = [part.column(place[c]) if c in place else pa.nulls(len(part), pa.string()) for c in REPORT_COLUMNS]
-            yield pa.RecordBatch.from_arrays([part.column(1), *columns], ["source_file", *REPORT_COLUMNS])
-
-
 def _read_value(field: StructField) -> Column:
     text = _null_token(F.col(field.name))
     if field.name in TEXT_COLUMNS:
