@@ -103,7 +103,7 @@ def _climb(nodes: DataFrame, largest: int) -> DataFrame:
     done = cut_lineage(done)
     roots = done.where(F.col("place") % width == 0).select("tree", F.col("block").alias("place"), F.ceil(F.col("size") / width).alias("size"), "node")
     upper = _climb(roots, -(-largest // width)).select(
-        F.col("tree").alias("of"), F.col("place").alias("at"), F.col("path").alias("onward"), F.col("root").alias("top")
+        F.col("tree").alias("above"), F.col("place").alias("at"), F.col("path").alias("onward"), F.col("root").alias("top")
     )
-    joined = done.join(small_side(cut_lineage(upper)), (F.col("tree") == F.col("of")) & (F.col("block") == F.col("at")))
+    joined = done.join(small_side(cut_lineage(upper)), (F.col("tree") == F.col("above")) & (F.col("block") == F.col("at")))
     return joined.select(*columns, F.concat("path", "onward").alias("path"), F.col("top").alias("root"))
