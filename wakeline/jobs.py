@@ -601,7 +601,7 @@ def answer_stored_requests(
     warehouse = warehouse or _refreshed(spark, tables_dir)
     requests = [_requests(spark, tables_dir, name) for name in ("track_requests", "anomaly_requests")]
     stored = [current_version(spark, warehouse, name) for name in ("cleaned", "tracks", "anomalies")]
-    return answer_requests(*requests, *stored, request_id)
+    return answer_requests(*requests, *stored, request_id, current_version(spark, warehouse, "event_index"))
 
 
 def withdraw_feed_files(

@@ -24,7 +24,6 @@ from ..functions.geo import KNOTS_PER_KMH, haversine_km, mercator_km, point
 from ..functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between
 from ..plans.vessel_scan import DEFAULT_TARGET_ROWS, drop_scan_columns, with_previous, with_running
 from ..schemas import TRACK_COLUMNS
-from ..session import cut_lineage
 from .anomalies import REPORT_ORDER, circular_difference
 
 # Vessel order for tracks: report order, then identity columns so that fully
@@ -164,10 +163,8 @@ def track_rows(
     ``seed`` (from :func:`track_seed`) continues tracks whose earlier trusted
     reports are not in ``cleaned``.
     """
-    # The legs feed both the per-segment totals and the running windows.
-    labelled = cut_lineage(with_labels(leg_metrics(trusted_legs(cleaned, target_rows, seed))))
     running = with_running(
-        labelled,
+        with_labels(leg_metrics(trusted_legs(cleaned, target_rows, seed))),
         sums={
             "cumulative_distance_km": F.coalesce(F.col("distance_km_from_prev"), F.lit(0.0)),
             "_quality_total": F.col("position_quality_score"),

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import EARTH_RADIUS_KM, haversine_km
 from ..functions.times import MICROS_PER_SECOND, hours_between, micros_between
-from ..plans.vessel_scan import DEFAULT_TARGET_ROWS, with_previous, with_running
-from ..session import cut_lineage
+from ..plans.vessel_scan import DEFAULT_TARGET_ROWS, SCAN_COLUMNS, with_previous, with_running
 from .tracks import leg_metrics, movement_label, trusted_legs
 
 IDENTITY = ["vessel_name", "imo", "call_sign", "vessel_type"]
@@ -28,11 +27,11 @@ def vessel_stops(cleaned: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) ->
     slow = movement_label() == "anchored"
     repeated = F.coalesce(F.col("gap_us") == 0, F.lit(False))
     legs = leg_metrics(trusted_legs(cleaned, target_rows)).select(
-        "mmsi", "_seg", "_lseq", "_seg_rows", "base_datetime", "prev_position_timestamp", "lat", "lon",
+        "mmsi", *SCAN_COLUMNS, "base_datetime", "prev_position_timestamp", "lat", "lon",
         slow.alias("slow"), (~slow & ~repeated).cast("long").alias("ends"),
     )
     # All slow legs between two others have the same number of ended series before them.
-    numbered = with_running(cut_lineage(legs), {"series": F.col("ends")}).where("slow")
+    numbered = with_running(legs, {"series": F.col("ends")}).where("slow")
     stops = numbered.groupBy("mmsi", "series").agg(
         F.min("prev_position_timestamp").alias("started_at"),
         F.max("base_datetime").alias("ended_at"),
@@ -58,7 +57,7 @@ def vessel_registry(cleaned: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS)
     )
     ordered = with_previous(values, ["base_datetime", "value"], ["value"], key="of", target_rows=target_rows)
     starts = ~F.col("value").eqNullSafe(F.col("prev_value"))
-    numbered = with_running(cut_lineage(ordered.withColumn("starts", starts.cast("long"))), {"version": F.col("starts")}, key="of")
+    numbered = with_running(ordered.withColumn("starts", starts.cast("long")), {"version": F.col("starts")}, key="of")
     # The first report of a version also tells when the one before it ended.
     no_time = F.lit(None).cast("timestamp_ntz")
     own = F.struct("version", "value", F.col("base_datetime").alias("from"), no_time.alias("to"), "reports")

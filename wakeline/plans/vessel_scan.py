@@ -6,18 +6,16 @@ order.  A plain ``Window.partitionBy("mmsi")`` puts every report of a vessel
 into one task, and one shared MMSI can carry a large share of all rows, so the
 work for that vessel would not spread over the cluster.
 
-Here a vessel with more than ``target_rows`` reports is cut into consecutive
+Only vessels above a limit need more than such a window; all others take one
+shuffle and one sort.  A vessel with more than ``target_rows`` reports is cut into consecutive
 time slices ("segments") of equal width, chosen so that a segment holds about
 ``target_rows`` reports.  Windows run per (vessel, segment); a small table
 with one row per segment (row count, last row, totals, last few values) is
 scanned per vessel to give each segment what came before it, and joined back.
-Vessels below the threshold form a single segment, so for them the scan is
-the ordinary per-vessel window.
 
-The per-vessel slice width table holds only vessels above ``target_rows``, so
-it has at most ``total_rows / target_rows`` rows; that bound is what makes it
-safe to broadcast.  The report rows themselves are shuffled once, on
-(vessel, segment).
+The table of such vessels has at most ``total_rows / target_rows`` rows; that
+bound is what makes it safe to broadcast.  Their report rows are shuffled once,
+on (vessel, segment).
 """
 
 from __future__ import annotations
@@ -26,12 +24,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import micros_between
+from ..session import cut_lineage
 
 # Reports per segment above which a vessel is split.
 DEFAULT_TARGET_ROWS = 2_000_000
 # Narrowest time slice, in microseconds.
 MIN_SEGMENT_MICROS = 1_000_000
 
+#: Columns that :func:`with_previous` adds for :func:`with_running`.
+SCAN_COLUMNS = ("_whole", "_seg", "_lseq", "_seg_rows")
+
 _UNBOUNDED = Window.unboundedPreceding
 
 
@@ -89,8 +91,7 @@ def with_previous(
     ``order`` lists the sort columns (ascending, NULLs last; the first is the
     non-NULL time column).  Adds ``seq`` (1-based rank), ``prev_<c>`` for each
     column in ``carry`` (NULL on a vessel's first row), ``vessel_rows`` and the
-    segment bookkeeping columns ``_seg``, ``_lseq`` and ``_seg_rows`` used by
-    :func:`with_running`.  Columns in ``carry`` should be order columns, so
+    SCAN_COLUMNS used by :func:`with_running`.  Columns in ``carry`` should be order columns, so
     rows tied in the order cannot disagree about them.
 
     ``seed`` continues tracks whose earlier rows are not in ``df``: one row
@@ -98,11 +99,41 @@ def with_previous(
     ``last`` (a struct of the ``carry`` values of the last earlier row).  It
     enters the stitching as a segment before all others.
     """
+    if seed is not None:
+        return _segments_with_previous(df, order, carry, key, target_rows, seed)
+    heavy = cut_lineage(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target_rows).select(key))
+    if heavy.isEmpty():
+        return _vessels_with_previous(df, order, carry, key)
+    ordinary, split = (df.join(F.broadcast(heavy), key, how) for how in ("left_anti", "left_semi"))
+    return _vessels_with_previous(ordinary, order, carry, key).unionByName(
+        _segments_with_previous(split, order, carry, key, target_rows, seed)
+    )
+
+
+def _vessels_with_previous(df: DataFrame, order: list[str], carry: list[str], key: str) -> DataFrame:
+    """:func:`with_previous` for vessels that fit into one task."""
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    ranked = df.select(
+        "*",
+        F.row_number().over(w).cast("long").alias("seq"),
+        F.count(F.lit(1)).over(w.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)).alias("vessel_rows"),
+        *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry],
+    )
+    # As constants, these let the optimizer leave out what only split vessels need.
+    whole = [F.lit(True).alias("_whole"), F.lit(0).cast("long").alias("_seg"), F.col("seq").alias("_lseq"), F.col("vessel_rows").alias("_seg_rows")]
+    return ranked.select("*", *whole)
+
+
+def _segments_with_previous(
+    df: DataFrame, order: list[str], carry: list[str], key: str, target_rows: int, seed: DataFrame | None
+) -> DataFrame:
+    """:func:`with_previous` for vessels that are cut into segments or continued from a seed."""
     seg = add_segments(df, order[0], key, target_rows)
     w = Window.partitionBy(key, "_seg").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     local = seg.select(
         "*",
-        F.row_number().over(w).alias("_lseq"),
+        F.lit(False).alias("_whole"),
+        F.row_number().over(w).cast("long").alias("_lseq"),
         *[F.lag(c).over(w).alias(f"_lprev_{c}") for c in carry],
     )
     # One row per segment, computed by partial aggregation of the segment's rows.
@@ -152,7 +183,30 @@ def with_running(
     first) for each trailing sum.
     """
     trailing = trailing or {}
-    w = Window.partitionBy(key, "_seg").orderBy("_lseq")  # the rank given before also decides ties
+    if seed is not None:
+        return _segments_with_running(cut_lineage(df), sums, trailing, key, seed)
+    split = df.where(~F.col("_whole"))
+    ordinary = _vessels_with_running(df.where("_whole"), sums, trailing, key)
+    if split.isEmpty():
+        return ordinary
+    # The segments' totals and the running values both start from these rows.
+    return ordinary.unionByName(_segments_with_running(cut_lineage(split), sums, trailing, key, seed))
+
+
+def _vessels_with_running(df: DataFrame, sums: dict[str, Column], trailing: dict[str, tuple[Column, int]], key: str) -> DataFrame:
+    w = Window.partitionBy(key).orderBy("_lseq")  # the rank given before also decides ties
+    staged = df.select("*", *[v.alias(f"_v_{n}") for n, v in sums.items()], *[v.alias(f"_t_{n}") for n, (v, _) in trailing.items()])
+    totals = [F.coalesce(F.sum(f"_v_{n}").over(w.rowsBetween(_UNBOUNDED, 0)), F.lit(0)).alias(n) for n in sums]
+    recent = [
+        F.coalesce(F.sum(f"_t_{n}").over(w.rowsBetween(-(k - 1), 0)).cast("double"), F.lit(0.0)).alias(n) for n, (_, k) in trailing.items()
+    ]
+    return staged.select(*df.columns, *totals, *recent)
+
+
+def _segments_with_running(
+    df: DataFrame, sums: dict[str, Column], trailing: dict[str, tuple[Column, int]], key: str, seed: DataFrame | None
+) -> DataFrame:
+    w = Window.partitionBy(key, "_seg").orderBy("_lseq")
     staged = df.select("*", *[v.alias(f"_v_{n}") for n, v in sums.items()],
                        *[v.alias(f"_t_{n}") for n, (v, _) in trailing.items()])
 
@@ -203,4 +257,4 @@ def with_running(
 
 def drop_scan_columns(df: DataFrame) -> DataFrame:
     """Remove the segment bookkeeping columns."""
-    return df.drop("_seg", "_lseq", "_seg_rows")
+    return df.drop(*SCAN_COLUMNS)
