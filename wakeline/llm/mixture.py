@@ -24,6 +24,8 @@ from wakeline.session import cut_lineage
 WEIGHTS = (5.0, 2.0, 1.0)
 #: All targets together, as a share of all words.
 TOTAL_SHARE = 1.5
+#: By default a document's chances grow with this power of its size: long texts train long contexts.
+LENGTH_POWER = 0.25
 #: Most copies of one document.
 MOST_COPIES = 2
 #: Ranks are 48-bit numbers, looked at in steps of this many bits.
@@ -86,20 +88,22 @@ def mix(
 
     Returns per input row: row (all its columns as a struct), doc_id, size
     (words), source_size, target and copies (0 to MOST_COPIES).  Each source's
-    taken words differ from its target by less than one document.
+    taken words differ from its target by less than one document, or the rows that repeat it.
     ``preference`` names a positive column that raises a document's chances
-    within its source; without it all documents of a source are equally likely.
+    within its source; without it they grow with the LENGTH_POWER of its size.
 
     Null texts have no words and are never repeated; null sources form one
-    source; rows with the same id and text share their random number.
+    source; rows with the same id and text share their random number, so of
+    such repeated rows all or none get one more copy.
     """
-    liking = F.coalesce(F.col(preference).cast("double"), F.lit(1.0)) if preference else F.lit(1.0)
+    size = word_count(F.col(text))
+    liking = F.coalesce(F.col(preference).cast("double"), F.lit(1.0)) if preference else F.pow(F.greatest(size, F.lit(1)), F.lit(LENGTH_POWER))
     random = (F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.col(text), F.lit(seed)), 11) + 0.5) / float(1 << 53)
     decided = docs.select(
         F.struct(*docs.columns).alias("row"),
         F.col(doc_id).cast("long").alias("doc_id"),
         F.col(source).cast("string").alias("source"),
-        word_count(F.col(text)).alias("size"),
+        size.alias("size"),
         liking.alias("liking"),
         random.alias("random"),
     )
@@ -111,8 +115,7 @@ def mix(
             "source", "source_size", "target", F.coalesce(F.col("target") / F.nullif("liked_size", F.lit(0)), F.lit(0.0)).alias("rate")
         )
     )
-    if preference:
-        targets = _shared_rates(sized, targets)
+    targets = _shared_rates(sized, targets)
     ranked = _with_rank(sized, small_side(targets))
     limits = cut_lineage(_rank_limits(ranked, targets))
     chosen = _with_rank(decided, small_side(limits))  # texts stay where they are unless there are very many sources
@@ -170,7 +173,7 @@ def _rank_limits(ranked: DataFrame, targets: DataFrame) -> DataFrame:
         shift = RANK_BITS - step * STEP_BITS if step <= STEPS else 0
         inside = F.shiftright("rank", RANK_BITS - (step - 1) * STEP_BITS) == F.col("range")
         sums = (
-            candidates.join(found, F.col("source").eqNullSafe(F.col("of")) & inside)
+            candidates.join(small_side(cut_lineage(found)), F.col("source").eqNullSafe(F.col("of")) & inside)
             .groupBy("source", F.shiftright("rank", shift).alias("range"))
             .agg(F.sum("size").alias("words"), F.first("missing").alias("missing"))
         )
@@ -178,12 +181,10 @@ def _rank_limits(ranked: DataFrame, targets: DataFrame) -> DataFrame:
         sums = sums.withColumn("filled", F.sum("words").over(upward))
         # The range in which the missing words are reached, or the last one if they never are.
         reached = F.struct(F.col("filled") < F.col("missing"), F.when(F.col("filled") < F.col("missing"), -F.col("range")).otherwise(F.col("range")))
-        found = cut_lineage(
-            sums.groupBy(F.col("source").alias("of")).agg(
-                F.min_by("range", reached).alias("range"),
-                F.min_by(F.col("missing") - F.col("filled") + F.col("words"), reached).alias("missing"),
-                F.min_by("words", reached).alias("words"),
-            )
+        found = sums.groupBy(F.col("source").alias("of")).agg(
+            F.min_by("range", reached).alias("range"),
+            F.min_by(F.col("missing") - F.col("filled") + F.col("words"), reached).alias("missing"),
+            F.min_by("words", reached).alias("words"),
         )
     # The document that crosses the target is taken if that comes closer to it.
     last = F.when(F.col("missing") * 2 >= F.col("words"), F.col("range")).otherwise(F.col("range") - 1)

@@ -12,6 +12,8 @@ Everything is expressed with built-in column functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,10 @@ CONTEXTS = 3
 #: Characters on either side of an entity that count as near, and the shortest term.
 NEAR, SHORTEST_TERM = 60, 4
 
+#: Matches whose places are added up at once, and characters looked at around a match.
+GROUP, STRETCH = 256, 1024
+
+_SPAN = "struct<kind:string,start:int,end:int,value:string>"
 _WORDS = r"[^\p{L}\p{N}_]+"
 
 
@@ -54,11 +60,34 @@ def _only_valid(kind: str, spans: Column) -> Column:
     return F.filter(spans, lambda s: _valid(kind, s["value"]))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed only once, however often it occurs."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _pieces(text: Column, pattern: Column) -> Column:
+    """The text cut at all matches of a pattern: each gap and the match after it (null after the last gap)."""
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
+
+
 def _located(text: Column, pattern: Column, kind: str) -> Column:
     """All matches of a pattern with their places (characters from 0, end exclusive)."""
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    spans = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>").alias("found"))
+    return _once(_pieces(text, pattern), lambda pieces: _placed(pieces, kind))
+
+
+def _placed(pieces: Column, kind: str) -> Column:
+    # A list grows by copying it, so places are added up in groups, which keeps texts with very many matches fast.
+    starts = F.sequence(F.lit(1), F.size(pieces), F.lit(GROUP))
+    groups = F.transform(starts, lambda at: F.slice(pieces, at, GROUP))
+    none = F.array().cast(f"array<{_SPAN}>")
+
+    def length(piece: Column) -> Column:
+        return F.length(piece["gap"]) + F.coalesce(F.length(piece["value"]), F.lit(0))
+
+    def add_group(so_far: Column, group: Column) -> Column:
+        size = F.aggregate(group, F.lit(0), lambda total, piece: total + length(piece))
+        placed = F.struct(so_far["at"].alias("at"), group.alias("pieces"))
+        return F.struct((so_far["at"] + size).alias("at"), F.concat(so_far["groups"], F.array(placed)).alias("groups"))
 
     def add(so_far: Column, piece: Column) -> Column:
         begin = so_far["at"] + F.length(piece["gap"])
@@ -66,8 +95,13 @@ def _located(text: Column, pattern: Column, kind: str) -> Column:
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(so_far["found"], F.array(span)).alias("found"))
 
-    located = F.aggregate(spans, start, add, lambda done: done["found"])
-    return F.when(F.size(matches) > 0, F.filter(located, lambda s: s["value"].isNotNull()))
+    placed_groups = "array<struct<at:int,pieces:array<struct<gap:string,value:string>>>>"
+    no_groups = F.struct(F.lit(0).alias("at"), F.array().cast(placed_groups).alias("groups"))
+    placed = F.aggregate(groups, no_groups, add_group, lambda done: done["groups"])
+    located = F.flatten(
+        F.transform(placed, lambda g: F.aggregate(g["pieces"], F.struct(g["at"].alias("at"), none.alias("found")), add, lambda done: done["found"]))
+    )
+    return F.when(F.size(pieces) > 1, F.filter(located, lambda s: s["value"].isNotNull()))
 
 
 def base_spans(text: Column) -> Column:
@@ -82,27 +116,44 @@ def base_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """The text with blanks in place of its spans, so that all places stay the same."""
+def without_spans(text: Column) -> Column:
+    """The text with blanks in place of its addresses and numbers, so that all places stay the same."""
+
+    def blanked(kind: str) -> Callable[[Column], Column]:
+        def piece(p: Column) -> Column:
+            value = F.when(_valid(kind, p["value"]), F.repeat(F.lit(" "), F.length(p["value"]))).otherwise(p["value"])
+            return F.concat(p["gap"], F.coalesce(value, F.lit("")))
+
+        return lambda t: F.array_join(F.transform(_pieces(t, F.lit(PATTERNS[kind])), piece), "")
+
+    for kind in PATTERNS:
+        text = _once(text, blanked(kind))
+    return text
+
+
+def _stretches(text: Column) -> Column:
+    """The text in stretches that overlap by NEAR characters, and its length: places are found fast in these."""
+    starts = F.sequence(F.lit(0), F.length(text), F.lit(STRETCH))
+    parts = F.transform(starts, lambda at: F.substring(text, at + 1, F.lit(STRETCH + NEAR)))
+    return F.struct(parts.alias("parts"), F.length(text).alias("length"))
 
-    def blank(left: Column, span: Column) -> Column:
-        length = span["end"] - span["start"]
-        return F.overlay(left, F.repeat(F.lit(" "), length), span["start"] + 1, length)
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, text, blank)).otherwise(text)
+def _part(cut: Column, start: Column, length: Column) -> Column:
+    """At most NEAR characters of a text given in stretches."""
+    return F.substring(F.get(cut["parts"], F.floor(start / STRETCH).cast("int")), start % STRETCH + 1, length)
 
 
-def _near_words(text: Column, span: Column) -> Column:
+def _near_words(cut: Column, span: Column) -> Column:
     """Distinct words within NEAR characters of a span, without those that this limit may have cut off."""
-    words = F.split(_context(text, span), _WORDS)
+    words = F.split(_context(cut, span), _WORDS)
     cut_before = (span["start"] > NEAR).cast("int")
-    cut_after = (F.length(text) > span["end"] + NEAR).cast("int")
+    cut_after = (cut["length"] > span["end"] + NEAR).cast("int")
     return F.array_distinct(F.slice(words, cut_before + 1, F.greatest(F.size(words) - cut_before - cut_after, F.lit(0))))
 
 
-def _context(text: Column, span: Column) -> Column:
-    before = F.substring(text, F.greatest(F.lit(1), span["start"] + 1 - NEAR), F.least(F.lit(NEAR), span["start"]))
-    return F.lower(F.concat_ws(" ", before, F.substring(text, span["end"] + 1, F.lit(NEAR))))
+def _context(cut: Column, span: Column) -> Column:
+    before = _part(cut, F.greatest(F.lit(0), span["start"] - NEAR), F.least(F.lit(NEAR), span["start"]))
+    return F.lower(F.concat_ws(" ", before, _part(cut, span["end"], F.lit(NEAR))))
 
 
 def revealing_terms(spotted: DataFrame) -> DataFrame:
@@ -113,19 +164,21 @@ def revealing_terms(spotted: DataFrame) -> DataFrame:
     entity itself, such as the user name of an address, is counted where it
     stands outside all addresses and numbers.
     """
-    loose = spotted.where(F.size("spans") > 0).withColumn("loose", without_spans(F.col("text"), F.col("spans")))
+    loose = spotted.where(F.size("spans") > 0).withColumn("loose", without_spans(F.col("text")))
 
-    def near_span(span: Column) -> Column:
+    def near_span(cut: Column, span: Column) -> Column:
         entity = F.lower(span["value"])
         # Words of the entity itself only tell something where they stand outside all addresses and numbers.
-        others = F.filter(_near_words(F.col("text"), span), lambda w: (F.length(w) >= SHORTEST_TERM) & ~F.contains(entity, w))
-        own = F.filter(_near_words(F.col("loose"), span), lambda w: (F.length(w) >= SHORTEST_TERM) & F.contains(entity, w))
-        context = F.xxhash64(_context(F.col("text"), span))
+        others = F.filter(_near_words(cut["text"], span), lambda w: (F.length(w) >= SHORTEST_TERM) & ~F.contains(entity, w))
+        own = F.filter(_near_words(cut["loose"], span), lambda w: (F.length(w) >= SHORTEST_TERM) & F.contains(entity, w))
+        context = F.xxhash64(_context(cut["text"], span))
         return F.struct(entity.alias("entity"), context.alias("context"), F.concat(others, own).alias("terms"))
 
+    cut = F.struct(_stretches(F.col("text")).alias("text"), _stretches(F.col("loose")).alias("loose"))
+    near = _once(cut, lambda c: F.transform("spans", lambda span: near_span(c, span)))
     words, loose_words = (F.split(F.lower(c), _WORDS) for c in ("text", "loose"))
     held = cut_lineage(
-        loose.select("key", F.transform("spans", near_span).alias("near"), F.array_except(words, loose_words).alias("inside"))
+        loose.select("key", near.alias("near"), F.array_except(words, loose_words).alias("inside"))
     )
     near = held.select("key", F.inline("near"))
     pairs = near.select("key", "entity", "context", F.explode("terms").alias("term"))
@@ -186,7 +239,7 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}_])(?:"), F.array_join("words", "|"), F.lit(r")(?![\p{L}\p{N}_])"))
     joined = spotted.join(owned, F.col("key") == F.col("of"), "left")
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
-    loose = without_spans(F.col("text"), F.col("spans"))
+    loose = F.when(F.size("spans") > 0, without_spans(F.col("text"))).otherwise(F.col("text"))
     terms = F.coalesce(F.when(F.col("words").isNotNull(), _located(loose, pattern, "term")), none)
     return joined.select("doc_id", "text", F.col("spans").alias("base"), terms.alias("terms"))
 

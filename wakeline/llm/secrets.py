@@ -43,7 +43,10 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _SIGN = re.compile(r":=|=>|=+|:")
 _NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)["'\]]{0,2}[ \t]*$""")
-_VALUE = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([A-Za-z0-9+/_.=$@!%&*~-]+))""")
+#: A quoted value may hold escaped quotes; if it then never ends, its backslashes are ordinary characters.
+_VALUE = re.compile(
+    r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|"([^"\n]*)"|'([^'\n]*)'|([A-Za-z0-9+/_.=$@!%&*~-]+))"""
+)
 _RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 #: Whole literals that stand for a value given elsewhere, like ${NAME}, $NAME, {{name}}, {name}, $(command) or
 #: <name>, or several of these in a row, and whole literals made of filler words.
@@ -78,7 +81,7 @@ def assignments(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
         if value:
             group = value.lastindex
             done = value.end()
-            yield name[1], value[group], value.start(group), value.end(group), group < 3
+            yield name[1], value[group], value.start(group), value.end(group), group < 5
 
 
 def _name_points(name: str) -> int:
@@ -121,6 +124,18 @@ def sensitive_literals(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def uncovered(spans: list[tuple[int, int, int]], fixed: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans that lie in none of the fixed ones; both are sorted by start."""
+    left, at, reached = [], 0, 0
+    for span in spans:
+        while at < len(fixed) and fixed[at][0] <= span[0]:
+            reached = max(reached, fixed[at][2])
+            at += 1
+        if span[2] > reached:
+            left.append(span)
+    return left
+
+
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """All secrets of every text: doc_id and spans (kind, start, end), by start and then kind.
 
@@ -137,7 +152,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             for value in batch.column(1):
                 body = value.as_py() or ""
                 fixed = fixed_forms(body)
-                more = [s for s in sensitive_literals(body) if not any(f[0] <= s[0] and s[2] <= f[2] for f in fixed)]
+                more = uncovered(sensitive_literals(body), fixed)
                 found.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(fixed + more)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(span))], ["doc_id", "spans"])
 
