@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import KNOTS_PER_KMH, haversine_km, mercator_km, point
@@ -195,26 +195,40 @@ def track_rows(
     )
 
 
-def track_seed(earlier_rows: DataFrame) -> DataFrame:
-    """Per vessel, the state its track continues from, taken from earlier unpruned track rows.
+def day_ends(rows: DataFrame) -> DataFrame:
+    """Per vessel and UTC day, the state of its track after the day's last report: mmsi, day, last and tail.
 
-    ``earlier_rows`` are rows of :func:`track_rows` (pruned ones included)
-    before some point in time.  The result feeds ``seed`` of
-    :func:`track_rows`: rows before, the last row's position, course and time,
-    the running totals and the last four derived speeds.
+    ``rows`` are unpruned rows of :func:`track_rows`.  ``last`` has the last row's
+    rank, place, course and running totals, and ``tail`` the derived speeds of
+    the day's last four rows.
     """
     last = F.max_by(
         F.struct("position_sequence", "position_timestamp", "lat", "lon", "cog", "cumulative_distance_km", "quality_total"),
         "position_sequence",
     )
-    ends = earlier_rows.groupBy("mmsi").agg(last.alias("_l"))
-    tail = (
-        earlier_rows.join(ends.select("mmsi", F.col("_l.position_sequence").alias("_s")), "mmsi")
+    daily = rows.withColumn("day", F.to_date("position_timestamp"))
+    ends = daily.groupBy("mmsi", "day").agg(last.alias("last"))
+    speed = F.struct("position_sequence", F.coalesce("calculated_speed_knots", F.lit(0.0)).alias("v"))
+    tails = (
+        daily.join(ends.select("mmsi", "day", F.col("last.position_sequence").alias("_s")), ["mmsi", "day"])
         .filter(F.col("position_sequence") > F.col("_s") - 4)
-        .groupBy("mmsi")
-        .agg(F.sort_array(F.collect_list(F.struct("position_sequence", F.coalesce("calculated_speed_knots", F.lit(0.0)).alias("v")))).alias("_t"))
+        .groupBy("mmsi", "day")
+        .agg(F.sort_array(F.collect_list(speed)).alias("tail"))
     )
-    return ends.join(tail, "mmsi").select(
+    return ends.join(tails, ["mmsi", "day"])
+
+
+def seed_from_ends(ends: DataFrame) -> DataFrame:
+    """Per vessel, the state its track continues from: what ``seed`` of :func:`track_rows` takes.
+
+    ``ends`` has the vessels' :func:`day_ends` before some point in time.  Each
+    day has at least one report, so the last four days hold the last four speeds.
+    """
+    newest = Window.partitionBy("mmsi").orderBy(F.col("day").desc())
+    recent = ends.withColumn("_n", F.row_number().over(newest)).where("_n <= 4")
+    states = recent.groupBy("mmsi").agg(F.max_by("last", "day").alias("_l"), F.sort_array(F.flatten(F.collect_list("tail"))).alias("_t"))
+    speeds = F.slice("_t", F.greatest(F.size("_t") - 3, F.lit(1)), F.lit(4))
+    return states.select(
         "mmsi",
         F.col("_l.position_sequence").alias("rows_before"),
         F.struct(
@@ -223,10 +237,15 @@ def track_seed(earlier_rows: DataFrame) -> DataFrame:
         ).alias("last"),
         F.col("_l.cumulative_distance_km").alias("tot_cumulative_distance_km"),
         F.col("_l.quality_total").alias("tot__quality_total"),
-        F.transform("_t", lambda e: e["v"]).alias("tail__speed_last5"),
+        F.transform(speeds, lambda e: e["v"]).alias("tail__speed_last5"),
     )
 
 
+def track_seed(earlier_rows: DataFrame) -> DataFrame:
+    """The seed that continues the tracks after ``earlier_rows``, unpruned rows of :func:`track_rows`."""
+    return seed_from_ends(day_ends(earlier_rows))
+
+
 def keep_in_track() -> Column:
     """Track rows kept: those without a gap of more than 72 hours before them."""
     return F.coalesce(F.col("gap_us") <= PRUNE_GAP_US, F.lit(True))
