@@ -13,8 +13,8 @@ SELECT
     nullif(trim(TransceiverClass, ' '), '') AS transceiver_class,
     nullif(array_to_string(list_filter([
         if((LAT, LON) = (0, 0), 'zero_position', NULL),
-        if(len(list_filter([VesselName, IMO, CallSign, VesselType::VARCHAR, Length::VARCHAR, Width::VARCHAR,
-                            Draft::VARCHAR, Cargo::VARCHAR], lambda v: v IS NULL)) > 0, 'missing_non_critical', NULL),
+        if(VesselName IS NULL OR IMO IS NULL OR CallSign IS NULL OR VesselType IS NULL OR Length IS NULL OR Width IS NULL
+           OR Draft IS NULL OR Cargo IS NULL, 'missing_non_critical', NULL),
         if(count(*) OVER same = 1, NULL,
            if(min((LAT, LON)) OVER same = max((LAT, LON)) OVER same, 'exact_duplicate', 'same_time_diff_position'))
     ], lambda label: label IS NOT NULL), ','), '') AS flag_reason,
