@@ -237,7 +237,8 @@ def seed_from_ends(ends: DataFrame) -> DataFrame:
         ).alias("last"),
         F.col("_l.cumulative_distance_km").alias("tot_cumulative_distance_km"),
         F.col("_l.quality_total").alias("tot__quality_total"),
-        F.transform(speeds, lambda e: e["v"]).alias("tail__speed_last5"),
+        # Stored states are nullable, but a track has no null speed here.
+        F.transform(speeds, lambda e: F.coalesce(e["v"], F.lit(0.0))).alias("tail__speed_last5"),
     )
 
 
