@@ -28,3 +28,20 @@ def test_odd_vectors_take_no_part(spark):
     got = vector_search.nearest(table, query_every=20).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r["rank"], r.vec_id) for r in got] == [(0, 1, 1), (0, 2, 20), (20, 1, 1), (20, 2, 0)]
     assert vector_search.nearest(table.limit(0), query_every=20).count() == 0
+
+
+def test_fewer_vectors_are_compared_the_more_groups_they_form():
+    rng = np.random.default_rng(6)
+    shares = []
+    for groups in (1, 20, 200):
+        centres = rng.normal(size=(groups, 24)) * (groups > 1)
+        vectors = centres[rng.integers(0, groups, 4000)] + 0.15 * rng.normal(size=(4000, 24))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        tables = vector_search.BucketTables.fitted(vectors, 1.0, 10, 10**7)
+        queries = vectors[-100:]  # not those that the tables were fitted to
+        visited = (tables.turns(queries, vectors) < tables.visits).any(axis=0)
+        scores = queries @ vectors.T
+        near = np.argsort(-scores, axis=1)[:, :10]
+        assert np.take_along_axis(visited, near, axis=1).mean() >= 0.9
+        shares.append(visited.mean())
+    assert shares[0] > shares[1] > shares[2] and shares[2] < 0.15

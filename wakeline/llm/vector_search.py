@@ -7,6 +7,10 @@ visits its own bucket and those a step away in some directions, in the order of
 their estimated chance to hold a near vector, in several independent tables.
 What it meets there is ranked by the exact inner product of the original vectors.
 
+How finely vectors are hashed and how many buckets a query visits follows from a
+bounded sample: the cheapest choice that finds enough of the sample's own nearest
+vectors.  The more the vectors form groups, the fewer of them are compared.
+
 A bucket is compared with its queries block by block, so neither a bucket that
 holds many vectors nor one that many queries visit has to fit into memory.
 """
@@ -23,10 +27,14 @@ from pyspark.sql import functions as F
 
 from wakeline.session import cut_lineage, ship_library
 
-#: Independent tables, projections per table, and the step in units of the longest vector.
-TABLES, PROJECTIONS, STEP = 2, 4, 2.0
-#: Buckets a query visits in each table, of the 3 ** PROJECTIONS at most a step away.
-PROBES = 36
+#: Independent tables, and the step in units of the longest vector.
+TABLES, STEP = 2, 2.0
+#: Numbers of projections per table to choose from; a query visits some of the 3 ** projections buckets at most a step away.
+PROJECTIONS = (4, 6)
+#: Sampled vectors and queries among them, and the share of their nearest vectors that has to be found.
+SAMPLE, SAMPLE_QUERIES, RECALL = 5_000, 200, 0.95
+#: Sending a query to a bucket takes about as long as comparing it with so many vectors.
+SENDING = 100
 #: Vectors in a block, and queries compared with it at once.
 BLOCK, QUERIES = 20_000, 256
 
@@ -34,39 +42,79 @@ _OFFSET = 64  # keeps step numbers positive in a bucket's number
 
 
 class BucketTables:
-    """The projections, the same for every worker."""
+    """The projections, the same for every worker, and how many buckets a query visits in each table."""
 
-    def __init__(self, dimension: int, longest: float, seed: int = 5):
+    def __init__(self, dimension: int, longest: float, projections: int = 4, seed: int = 5):
         random = np.random.default_rng(seed)
-        self.longest = longest
-        self.directions = random.normal(size=(TABLES, dimension + 1, PROJECTIONS))
-        self.shifts = random.uniform(0, 1, (TABLES, 1, PROJECTIONS))
-        self.moves = np.array(list(product((-1, 0, 1), repeat=PROJECTIONS)))
+        self.longest, self.projections = longest, projections
+        self.directions = random.normal(size=(TABLES, dimension + 1, projections))
+        self.shifts = random.uniform(0, 1, (TABLES, 1, projections))
+        self.moves = np.array(list(product((-1, 0, 1), repeat=projections)))
+        self.visits = len(self.moves)
+
+    @classmethod
+    def fitted(cls, sample: np.ndarray, longest: float, k: int, count: int) -> BucketTables:
+        """The cheapest tables for ``count`` vectors with which the sample's own queries find enough of their ``k`` nearest."""
+        queries = sample[:SAMPLE_QUERIES]
+        scores = queries @ sample.T
+        np.fill_diagonal(scores, -np.inf)
+        near = np.argsort(-scores, axis=1, kind="stable")[:, : min(k, len(sample) - 1)]
+        choices = []
+        for projections in PROJECTIONS:
+            tables = cls(sample.shape[1], longest, projections)
+            turns = tables.turns(queries, sample)
+            needed = np.sort(np.take_along_axis(turns.min(axis=0), near, axis=1), axis=None)
+            last = needed[int(np.ceil(RECALL * len(needed))) - 1] if len(needed) else 0
+            tables.visits = int(min(last + 1, len(tables.moves)))
+            found = last < len(tables.moves)
+            cost = (turns < tables.visits).mean() * count + SENDING * tables.visits
+            choices.append((not found, cost, projections, tables))
+        return min(choices, key=lambda c: c[:3])[3]
+
+    def turns(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """Per table, query and vector: how many buckets the query visits before the vector's own (at least all if never)."""
+        own = self.cells(vectors)
+        start, order = self._order(queries)
+        turn = np.argsort(order, axis=-1, kind="stable")
+        found = np.full((TABLES, len(queries), len(vectors)), len(self.moves), np.int64)
+        digits = 3 ** np.arange(self.projections)[::-1]
+        for table in range(TABLES):
+            for i, cell in enumerate(start[table]):
+                away = own[table] - cell
+                reached = (np.abs(away) <= 1).all(axis=1)
+                found[table, i, reached] = turn[table, i][((away[reached] + 1) * digits).sum(axis=1)]
+        return found
 
     def _steps(self, vectors: np.ndarray, added: np.ndarray) -> np.ndarray:
         return np.concatenate([vectors, added[:, None]], axis=1) @ self.directions / STEP + self.shifts
 
-    @staticmethod
-    def _number(cells: np.ndarray) -> np.ndarray:
-        return (np.clip(cells + _OFFSET, 0, 2 * _OFFSET - 1) * (2 * _OFFSET) ** np.arange(PROJECTIONS)).sum(axis=-1)
+    def _number(self, cells: np.ndarray) -> np.ndarray:
+        return (np.clip(cells + _OFFSET, 0, 2 * _OFFSET - 1) * (2 * _OFFSET) ** np.arange(self.projections)).sum(axis=-1)
 
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """A bucket per table (rows) and vector (columns)."""
+    def cells(self, vectors: np.ndarray) -> np.ndarray:
         scaled = vectors / self.longest
         added = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
-        return self._number(np.floor(self._steps(scaled, added)).astype(np.int64))
+        return np.floor(self._steps(scaled, added)).astype(np.int64)
+
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+        """A bucket per table (rows) and vector (columns)."""
+        return self._number(self.cells(vectors))
 
     def probes(self, queries: np.ndarray) -> np.ndarray:
-        """The PROBES likeliest buckets per table and query."""
+        """The likeliest buckets per table and query."""
+        cells, order = self._order(queries)
+        return self._number(cells[:, :, None, :] + self.moves[order[..., : self.visits]])
+
+    def _order(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's own cell, and the order in which it visits those around it."""
         scaled = queries / np.sqrt((queries**2).sum(axis=1, keepdims=True))
         steps = self._steps(scaled, np.zeros(len(scaled)))
         cells = np.floor(steps)
         inside = steps - cells
         # The squared way to the next step is the less likely to be gone, the longer it is.
         away = np.stack([inside**2, np.zeros_like(inside), (1 - inside) ** 2], axis=-1)
-        way = sum(away[..., i, self.moves[:, i] + 1] for i in range(PROJECTIONS))
-        best = np.argsort(way, axis=-1, kind="stable")[..., :PROBES]
-        return self._number(cells.astype(np.int64)[:, :, None, :] + self.moves[best])
+        way = sum(away[..., i, self.moves[:, i] + 1] for i in range(self.projections))
+        return cells.astype(np.int64), np.argsort(way, axis=-1, kind="stable")
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -98,7 +146,9 @@ def nearest(
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     facts = usable.agg(F.mode(F.size("vector")).alias("size"), F.max(squares).alias("most"), F.count(F.lit(1)).alias("n")).first()
     usable = usable.where(F.size("vector") == (facts["size"] or 0))
-    tables = BucketTables(facts["size"] or 1, (facts["most"] or 1.0) ** 0.5)
+    sample = usable.select("vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()["vector"].combine_chunks()
+    longest = (facts["most"] or 1.0) ** 0.5
+    tables = BucketTables.fitted(_matrix(sample), longest, k, facts["n"]) if len(sample) > 1 else BucketTables(facts["size"] or 1, longest)
 
     def bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,7 +185,7 @@ def _compared(vectors: DataFrame, tables: BucketTables, blocks: dict, k: int, ev
                 ids, given, asks = part.column(0).to_numpy(), part.column(1), np.flatnonzero(part.column(2).to_numpy(False))
                 matrix = _matrix(given)
                 rows = [
-                    (t, b, i % blocks[t, b], False, at)
+                    (t, b, hash((t, i)) % blocks[t, b], False, at)  # ids may share a factor with the number of blocks
                     for t, own in enumerate(tables.buckets(matrix).tolist())
                     if t == 0 or not everywhere
                     for at, (b, i) in enumerate(zip(own, ids.tolist()))
