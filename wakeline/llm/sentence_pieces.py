@@ -26,9 +26,9 @@ from sentencepiece import sentencepiece_model_pb2
 from wakeline.session import ship_library
 
 SPACE = "▁"
-#: Segments and piece pairs a worker remembers before it starts afresh.
-SEGMENT_CACHE = 400_000
-PAIR_CACHE = 250_000
+#: Segments and piece pairs a worker remembers before it starts afresh (about 50 MB), and the longest such segment.
+SEGMENT_CACHE, PAIR_CACHE = 150_000, 150_000
+LONGEST_REMEMBERED = 64
 
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
@@ -148,7 +148,9 @@ class _Segments(dict):
         for piece in self.model.pieces(segment):
             known = self.model.ids.get(piece)
             ids.extend([known] if known is not None else (self.model.byte_ids[b] for b in piece.encode()))
-        packed = self[segment] = _packed(ids)
+        packed = _packed(ids)
+        if len(segment) <= LONGEST_REMEMBERED:
+            self[segment] = packed
         return packed
 
 

@@ -30,7 +30,7 @@ COUNTERFACTUAL, SPARSITY, STEPS = 1.0, 2e-5, 1500
 #: Texts with at least this score are rejected as toxic.
 THRESHOLD = 0.7
 #: Words a worker remembers before it starts afresh.
-WORD_CACHE = 500_000
+WORD_CACHE = 150_000
 
 #: Names of groups; each is swapped for the next one of the same form.
 GROUP_FORMS = (
