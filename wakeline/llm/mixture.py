@@ -26,6 +26,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
 #: By default a document's chances grow with this power of its size: long texts train long contexts.
 LENGTH_POWER = 0.25
+#: Preferences are rounded to so many steps per power of e, so that few different ones are left.
+LIKING_STEPS = 50
 #: Most copies of one document.
 MOST_COPIES = 2
 #: Ranks are 48-bit numbers, looked at in steps of this many bits.
@@ -104,17 +106,11 @@ def mix(
         F.col(doc_id).cast("long").alias("doc_id"),
         F.col(source).cast("string").alias("source"),
         size.alias("size"),
-        liking.alias("liking"),
+        F.exp(F.round(F.ln(liking) * LIKING_STEPS) / LIKING_STEPS).alias("liking"),
         random.alias("random"),
     )
     sized = cut_lineage(decided.select("doc_id", "source", "size", "liking", "random"))  # without texts
     targets = source_targets(sized)
-    liked = sized.groupBy(F.col("source").alias("of")).agg(F.sum(F.col("size") * F.col("liking")).alias("liked_size"))
-    targets = cut_lineage(
-        targets.join(liked, F.col("source").eqNullSafe(F.col("of"))).select(
-            "source", "source_size", "target", F.coalesce(F.col("target") / F.nullif("liked_size", F.lit(0)), F.lit(0.0)).alias("rate")
-        )
-    )
     targets = _shared_rates(sized, targets)
     ranked = _with_rank(sized, small_side(targets))
     limits = cut_lineage(_rank_limits(ranked, targets))
@@ -124,30 +120,25 @@ def mix(
 
 
 def _shared_rates(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """Raise each source's rate until what documents would get above MOST_COPIES is shared among its others."""
-    full_before = 0
-    while True:  # rates only rise, and each round fills at least one more document
-        rates = small_side(targets.select(F.col("source").alias("from"), F.col("rate").alias("so_far")))
-        full = F.col("so_far") * F.col("liking") >= float(MOST_COPIES)
-        sums = cut_lineage(
-            sized.join(rates, F.col("source").eqNullSafe(F.col("from")))
-            .groupBy(F.col("source").alias("of"))
-            .agg(
-                F.count(F.when(full, 1)).alias("full"),
-                F.coalesce(F.sum(F.when(full, F.col("size"))), F.lit(0)).alias("full_size"),
-                F.coalesce(F.sum(F.when(~full, F.col("size") * F.col("liking"))), F.lit(0.0)).alias("liked_size"),
-            )
-        )
-        full_now = sums.agg(F.sum("full")).first()[0] or 0
-        if full_now == full_before:
-            return targets
-        full_before = full_now
-        shared = (F.col("target") - MOST_COPIES * F.col("full_size")) / F.nullif("liked_size", F.lit(0.0))
-        targets = cut_lineage(
-            targets.join(sums, F.col("source").eqNullSafe(F.col("of"))).select(
-                "source", "source_size", "target", F.greatest("rate", shared).alias("rate")
-            )
-        )
+    """Each source's rate at which its documents fill the target, none of them above MOST_COPIES.
+
+    The best liked documents reach MOST_COPIES first.  What they leave is shared
+    among the others, which gives the rate once it keeps all of these below.
+    """
+    sources = small_side(targets.select(F.col("source").alias("from"), F.col("target").alias("aim")))
+    alike = sized.groupBy("source", "liking").agg(F.sum("size").alias("size")).join(sources, F.col("source").eqNullSafe(F.col("from")))
+    liked_first = Window.partitionBy("source").orderBy(F.col("liking").desc())
+    full = F.coalesce(F.sum("size").over(liked_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    others = F.sum(F.col("size") * F.col("liking")).over(liked_first.rowsBetween(0, Window.unboundedFollowing))
+    shared = alike.withColumn("shared", (F.col("aim") - MOST_COPIES * full) / F.nullif(others, F.lit(0.0)))
+    fits = F.when(F.col("shared") * F.col("liking") <= MOST_COPIES, F.col("liking"))
+    rates = shared.groupBy(F.col("source").alias("of")).agg(
+        # Without a fit all documents are full; a source without words takes none.
+        F.coalesce(F.max_by("shared", fits), F.when(F.sum("size") > 0, MOST_COPIES / F.min("liking")), F.lit(0.0)).alias("shared")
+    )
+    return cut_lineage(
+        targets.join(rates, F.col("source").eqNullSafe(F.col("of"))).select("source", "source_size", "target", F.col("shared").alias("rate"))
+    )
 
 
 def _with_rank(rows: DataFrame, sources: DataFrame) -> DataFrame:
