@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wakeline import jobs
 from wakeline.operators import requests as Q
 from wakeline.operators import thinning as H
+from wakeline.plans.anchor_walk import Track
 
 AT = dt.datetime(2026, 6, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
 ORDER = ["timestamp", "lat", "lon", "cog", "sog", "heading"]
@@ -89,6 +90,26 @@ def test_walk_links_segments_across_gaps_and_far_emitters(spark):
         assert [r.cog for r in kept.orderBy("timestamp").collect()] == want
 
 
+def test_a_shared_id_is_searched_only_where_walks_come(monkeypatch):
+    # Made-up reports of one id that 100 far apart transmitters use, one a second.
+    rng, n = np.random.default_rng(3), 6000
+    ship = rng.integers(0, 100, n)
+    track = Track(np.arange(n) * 1_000_000, ship // 10 * 12.0 - 54, ship % 10 * 36.0 - 180, 200.0)
+    after, last_of = np.full(n, -1), {}
+    for i in reversed(range(n)):
+        after[i], last_of[ship[i]] = last_of.get(ship[i], -1), i
+    ends = np.arange(n)
+    for i in reversed(range(n)):
+        ends[i] = ends[after[i]] if after[i] >= 0 else i
+
+    searches, search = [], Track.first_reached
+    monkeypatch.setattr(Track, "first_reached", lambda self, *args: searches.append(1) or search(self, *args))
+    assert track.exits().tolist() == np.flatnonzero(after < 0).tolist()
+    entries = np.array([5, -1, 0, 5, 3000])
+    assert track.leaves(entries).tolist() == [ends[e] if e >= 0 else -1 for e in entries]
+    assert len(searches) < n / 10
+
+
 @pytest.mark.parametrize("target_rows", [40, 10_000_000])
 def test_fleet_speed_filter_and_thinning_match_brute_force(spark, sf01, target_rows):
     pts = H.positions(jobs.cleaned_reports(spark, sf01, AT))
