@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import ahocorasick
@@ -68,6 +68,8 @@ class PieceModel:
             if len(piece) > 1 and self.merge(piece) == [piece]:  # others never come out of merging
                 self.matcher.add_word(piece, len(piece))
         self.matcher.make_automaton()
+        self.shorter = {piece: self._next_shorter(piece) for piece in self.matcher}
+        self.packed = {piece: _packed([self.ids[piece]]) for piece in self.ids}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.encoded = _Segments(self)
 
@@ -86,48 +88,51 @@ class PieceModel:
         return parts
 
     def compatible(self, left: str, right: str) -> bool:
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= PAIR_CACHE:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merge(left + right) == [left, right]
+        """Whether merging the joined text gives the same two pieces again; remembered in ``pairs``."""
+        if len(self.pairs) >= PAIR_CACHE:
+            self.pairs.clear()
+        known = self.pairs[left, right] = self.merge(left + right) == [left, right]
         return known
 
-    def shorter(self, piece: str) -> int:
-        """Length of the next shorter piece that starts the given one, or 0."""
-        return next((n for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self.matcher), 0)
+    def _next_shorter(self, piece: str) -> int:
+        """Length of the next shorter piece that starts the given one."""
+        return next(n for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self.matcher)
 
     def pieces(self, segment: str) -> list[str]:
         """The one sequence of pieces whose neighbours are all compatible."""
-        longest = [1] * len(segment)  # a character outside the vocabulary stands alone
+        end = len(segment)
+        longest = [1] * end  # a character outside the vocabulary stands alone
         for last, length in self.matcher.iter(segment):
             longest[last + 1 - length] = length  # matches end ever later, so the longest comes last
-        pairs, failed = self.pairs, 0  # bit p of failed: no encoding of the rest starts at p
+        pairs, shorter = self.pairs, self.shorter
+        failed = 0  # bit p: no encoding of the rest starts at p
         taken: list[str] = []
         at, length = 0, longest[0]
-        while at < len(segment):
-            piece = segment[at : at + length]
-            if not failed >> (at + length) & 1 and (
-                not taken or pairs.get((taken[-1], piece)) or self.compatible(taken[-1], piece)
-            ):
-                taken.append(piece)
-                at += length
-                length = longest[at] if at < len(segment) else 0
-                continue
-            length = self.shorter(piece)
+        while at < end:
+            after = at + length
+            piece = segment[at:after]
+            if not failed >> after & 1:
+                fits = not taken or pairs.get((taken[-1], piece))
+                if fits is None:
+                    fits = self.compatible(taken[-1], piece)
+                if fits:
+                    taken.append(piece)
+                    at = after
+                    length = longest[at] if at < end else 0
+                    continue
+            length = shorter.get(piece, 0)
             while not length:
                 failed |= 1 << at
                 piece = taken.pop()
                 at -= len(piece)
-                length = self.shorter(piece)
+                length = shorter.get(piece, 0)
         return taken
 
     def encode(self, text: str) -> bytes:
         """Ids of a text with begin and end, as little-endian unsigned 32-bit integers."""
         body = b""
         if text:
-            if len(self.encoded) > SEGMENT_CACHE:
-                self.encoded.clear()
+            self.encoded.make_room()
             body = b"".join(map(self.encoded.__getitem__, self.segments(SPACE + text.replace(" ", SPACE))))
         return _packed([self.begin]) + body + _packed([self.end])
 
@@ -138,23 +143,29 @@ class PieceModel:
 
 
 class _Segments(dict):
-    """Packed ids by segment, encoded when first asked for."""
+    """Packed ids by segment, encoded when first asked for; segments not asked for lately are forgotten."""
 
     def __init__(self, model: PieceModel):
         self.model = model
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, segment: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.model.pieces(segment):
-            known = self.model.ids.get(piece)
-            ids.extend([known] if known is not None else (self.model.byte_ids[b] for b in piece.encode()))
-        packed = _packed(ids)
+        packed = self.older.pop(segment, None)
+        if packed is None:
+            known, byte_ids = self.model.packed, self.model.byte_ids
+            pieces = self.model.pieces(segment)
+            packed = b"".join([known.get(p) or _packed(byte_ids[b] for b in p.encode()) for p in pieces])
         if len(segment) <= LONGEST_REMEMBERED:
             self[segment] = packed
         return packed
 
+    def make_room(self) -> None:
+        if len(self) > SEGMENT_CACHE // 2:
+            self.older = dict(self)
+            self.clear()
 
-def _packed(ids: list[int]) -> bytes:
+
+def _packed(ids: Iterable[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
