@@ -42,6 +42,20 @@ def test_a_value_that_returns_is_a_new_version(spark, target_rows):
     assert {(r.attribute, r.value, r.reports) for r in got if r.attribute != "vessel_name"} == {("imo", "IMO9000001", 6), ("vessel_type", "70", 6)}
 
 
+def test_days_without_a_change_are_one_row_each_when_versions_are_found(spark, monkeypatch):
+    names = {0: "Alpha", 1: "Alpha", 2: "Alpha", 3: "Beta"}
+    rows = [dict(BaseDateTime=at(day * 1440 + m), VesselName=name) for day, name in names.items() for m in range(30)]
+    rows.append(dict(BaseDateTime=at(3 * 1440 + 40), VesselName="Alpha"))
+    put_in_order, find = [], voyages.with_previous
+    monkeypatch.setattr(voyages, "with_previous", lambda df, *a, **k: put_in_order.append(df) or find(df, *a, **k))
+    got = voyages.vessel_registry(clean_reports(raw_rows(spark, rows), AT)).where("attribute = 'vessel_name'").collect()
+    assert put_in_order[0].where("of.attribute = 'vessel_name'").count() == 3 + 31
+    time = lambda m: DAY + dt.timedelta(minutes=m)
+    assert sorted((r.version, r.value, r.valid_from, r.valid_to, r.reports) for r in got) == [
+        (1, "alpha", time(0), time(4320), 90), (2, "beta", time(4320), time(4360), 30), (3, "alpha", time(4360), None, 1),
+    ]
+
+
 def _km(a, b):
     p, q = math.radians(a[2]), math.radians(b[2])
     h = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin(math.radians(b[3] - a[3]) / 2) ** 2

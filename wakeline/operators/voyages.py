@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import EARTH_RADIUS_KM, haversine_km
 from ..functions.times import MICROS_PER_SECOND, hours_between, micros_between
 from ..plans.vessel_scan import DEFAULT_TARGET_ROWS, SCAN_COLUMNS, with_previous, with_running
+from ..session import cut_lineage
 from .tracks import leg_metrics, movement_label, trusted_legs
 
 IDENTITY = ["vessel_name", "imo", "call_sign", "vessel_type"]
@@ -52,10 +53,9 @@ def vessel_registry(cleaned: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS)
     values = (
         cleaned.select("mmsi", "base_datetime", reported.alias("r"))
         .where(F.col("r.value").isNotNull())
-        .groupBy(F.struct("mmsi", "r.attribute").alias("of"), "base_datetime", "r.value")
-        .agg(F.count(F.lit(1)).alias("reports"))
+        .select(F.struct("mmsi", "r.attribute").alias("of"), F.to_date("base_datetime").alias("day"), "base_datetime", "r.value")
     )
-    ordered = with_previous(values, ["base_datetime", "value"], ["value"], key="of", target_rows=target_rows)
+    ordered = with_previous(_series_parts(values), ["base_datetime", "value"], ["value"], key="of", target_rows=target_rows)
     starts = ~F.col("value").eqNullSafe(F.col("prev_value"))
     numbered = with_running(ordered.withColumn("starts", starts.cast("long")), {"version": F.col("starts")}, key="of")
     # The first report of a version also tells when the one before it ended.
@@ -77,6 +77,19 @@ def vessel_registry(cleaned: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS)
     )
 
 
+def _series_parts(values: DataFrame) -> DataFrame:
+    """Few rows that stand for all reported values: one per day without a change, one per instant and value on other days.
+
+    Most vessels report the same values all day, so little is left to be put in order.
+    """
+    count = F.count(F.lit(1)).alias("reports")
+    daily = cut_lineage(values.groupBy("of", "day", "value").agg(F.min("base_datetime").alias("base_datetime"), count))
+    changing = daily.groupBy("of", "day").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("of", "day")
+    steady = daily.join(changing, ["of", "day"], "left_anti").select("of", "base_datetime", "value", "reports")
+    detailed = values.join(changing, ["of", "day"], "left_semi").groupBy("of", "base_datetime", "value").agg(count)
+    return cut_lineage(steady.unionByName(detailed))
+
+
 def vessel_encounters(cleaned: DataFrame, distance_km: float = 1.0, seconds: float = 300) -> DataFrame:
     """Pairs of vessels with reports at most ``distance_km`` and ``seconds`` apart: how often, when and how near.
 
