@@ -6,10 +6,14 @@ import glob
 import pytest
 
 from wakeline import jobs
+from wakeline.operators import voyages
+from wakeline.operators.cleaning import clean_reports
 from wakeline.plans.bucketed import FeedStores, write_raw
 from wakeline.sources import ingest as I
 from wakeline.streaming import feeds
 
+from .test_cleaning import raw_rows
+
 AT = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 REPORTS = 3000
 
@@ -84,3 +88,15 @@ def test_a_micro_batch_takes_all_waiting_files(spark, reports, tmp_path):
     reports.repartition(12).write.parquet(str(tmp_path / "landing"))
     query = feeds.maintain(spark, str(tmp_path / "landing"), FeedStores(str(tmp_path / "stores"), buckets=2), ())
     assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [0]
+
+
+def test_few_copies_of_each_report_travel_in_the_search_for_encounters(spark, monkeypatch):
+    spread = [  # made-up vessels, each alone in its sea but for one contact
+        dict(MMSI=366000001 + i % 50, BaseDateTime=f"2026-05-{1 + i % 28:02d}T{i % 24:02d}:{i % 60:02d}:00", LAT=-60 + i * 0.06, LON=i * 0.17 - 170)
+        for i in range(2000)
+    ]
+    spread.append(spread[0] | {"MMSI": 366000099})
+    stored, store = [], voyages.cut_lineage
+    monkeypatch.setattr(voyages, "cut_lineage", lambda df: stored.append(df) or store(df))
+    assert voyages.vessel_encounters(clean_reports(raw_rows(spark, spread), AT)).count() == 1
+    assert 0 < shuffled_rows(stored[-1]._jdf.queryExecution().executedPlan()) < 4 * len(spread)

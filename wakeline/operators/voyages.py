@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from ..functions.geo import EARTH_RADIUS_KM, haversine_km
 from ..functions.times import MICROS_PER_SECOND, hours_between, micros_between
 from ..plans.vessel_scan import DEFAULT_TARGET_ROWS, SCAN_COLUMNS, with_previous, with_running
-from ..session import cut_lineage
+from ..session import cut_lineage, setting
 from .tracks import leg_metrics, movement_label, trusted_legs
 
 IDENTITY = ["vessel_name", "imo", "call_sign", "vessel_type"]
+#: Cells along each side of a block in the search for encounters.
+BLOCK_CELLS = 16
 
 
 def placed_reports(cleaned: DataFrame) -> DataFrame:
@@ -97,8 +99,11 @@ def vessel_encounters(cleaned: DataFrame, distance_km: float = 1.0, seconds: flo
     poles are special, and space and time are cut into cells.  One report of a
     contact is looked up in its own cell, the other in every cell within reach
     (at most two along each axis), so each contact is found exactly once.
+    Reports travel to blocks of many cells and are dealt to the cells only
+    there, as few of them are within reach of a second block.
     """
-    reports = placed_reports(cleaned).select("mmsi", F.col("base_datetime").alias("at"), "lat", "lon").distinct()
+    # Both sides of the search start from these rows.
+    reports = cut_lineage(placed_reports(cleaned).select("mmsi", F.col("base_datetime").alias("at"), "lat", "lon"))
     lat, lon = F.radians(F.col("lat").cast("double")), F.radians(F.col("lon").cast("double"))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     reach = distance_km * (1 + 1e-9) + 1e-6  # leaves room for rounding
@@ -108,25 +113,39 @@ def vessel_encounters(cleaned: DataFrame, distance_km: float = 1.0, seconds: flo
         "z": (EARTH_RADIUS_KM * F.sin(lat), reach),
         "t": (micros_between(epoch, F.col("at")) / MICROS_PER_SECOND, seconds + 1e-3),
     }
-    own = reports.select(
-        *[F.col(c).alias(f"{c}_a") for c in reports.columns],
-        *[F.floor(value / (2 * near)).alias(axis) for axis, (value, near) in axes.items()],
-    )
-    within = reports.select(
-        *[F.col(c).alias(f"{c}_b") for c in reports.columns],
-        *[
-            F.sequence(F.floor((value - near) / (2 * near)), F.floor((value + near) / (2 * near))).alias(axis)
-            for axis, (value, near) in axes.items()
-        ],
+    cell = {axis: F.floor(value / (2 * near)) for axis, (value, near) in axes.items()}
+    first = {axis: F.floor((value - near) / (2 * near)) for axis, (value, near) in axes.items()}
+    last = {axis: F.floor((value + near) / (2 * near)) for axis, (value, near) in axes.items()}
+
+    def along(c: Column) -> Column:
+        return F.floor(c / BLOCK_CELLS)
+
+    def in_blocks(placed: DataFrame, block: Column) -> DataFrame:
+        return placed.select(*reports.columns, block.alias("block")).repartition("block").distinct()
+
+    own = in_blocks(reports, F.xxhash64(*[along(c) for c in cell.values()])).select(
+        *[F.col(c).alias(f"{c}_a") for c in reports.columns], "block", *[c.alias(axis) for axis, c in cell.items()]
     )
+    within = reports
+    for axis in axes:
+        within = within.withColumn(axis, F.explode(F.sequence(along(first[axis]), along(last[axis]))))
+    within = in_blocks(within, F.xxhash64(*axes))
     for axis in axes:
-        within = within.withColumn(axis, F.explode(axis))
+        within = within.withColumn(axis, F.explode(F.sequence(first[axis], last[axis])))
+    within = within.where(F.col("block") == F.xxhash64(*[along(F.col(axis)) for axis in axes])).select(
+        *[F.col(c).alias(f"{c}_b") for c in reports.columns], "block", *axes
+    )
     apart = F.abs(micros_between(F.col("at_a"), F.col("at_b"))) <= int(seconds * MICROS_PER_SECOND)
     km = haversine_km("lat_a", "lon_a", "lat_b", "lon_b")
-    contacts = own.join(within, list(axes)).where((F.col("mmsi_a") < F.col("mmsi_b")) & apart).withColumn("km", km)
-    return contacts.where(F.col("km") <= distance_km).groupBy("mmsi_a", "mmsi_b").agg(
+    # Hashing the own cells leaves the many rows that look into them unsorted.
+    found = within.join(own.hint("shuffle_hash"), ["block", *axes])
+    contacts = found.where((F.col("mmsi_a") < F.col("mmsi_b")) & apart).withColumn("km", km)
+    pairs = contacts.where(F.col("km") <= distance_km).groupBy("mmsi_a", "mmsi_b").agg(
         F.count(F.lit(1)).alias("contacts"),
         F.min(F.least("at_a", "at_b")).alias("first_at"),
         F.max(F.greatest("at_a", "at_b")).alias("last_at"),
         F.min("km").alias("closest_km"),
     )
+    # Rows that share a block are in one partition already: join them there.
+    with setting(cleaned.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        return cut_lineage(pairs)
