@@ -9,6 +9,7 @@ from wakeline import jobs
 from wakeline.operators import voyages
 from wakeline.operators.cleaning import clean_reports
 from wakeline.plans.bucketed import FeedStores, write_raw
+from wakeline.session import setting
 from wakeline.sources import ingest as I
 from wakeline.streaming import feeds
 
@@ -84,6 +85,14 @@ def test_small_files_are_loaded_by_one_task_each(spark, reports, tmp_path):
     assert len(glob.glob(str(tmp_path / "raw/**/*.parquet"), recursive=True)) == 40
 
 
+def test_each_loaded_row_is_shuffled_once(spark, reports):
+    announced = spark.createDataFrame([(f"f{i:02d}.csv", AT) for i in range(40)], "file_name string, landed_at timestamp")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):  # as for tables too large to be sent around unasked
+        placed = I._placed(reports, announced, AT)
+        assert len(placed.collect()) == REPORTS
+    assert REPORTS <= shuffled_rows(placed._jdf.queryExecution().executedPlan()) < 1.5 * REPORTS
+
+
 def test_a_micro_batch_takes_all_waiting_files(spark, reports, tmp_path):
     reports.repartition(12).write.parquet(str(tmp_path / "landing"))
     query = feeds.maintain(spark, str(tmp_path / "landing"), FeedStores(str(tmp_path / "stores"), buckets=2), ())
