@@ -109,3 +109,10 @@ def test_few_copies_of_each_report_travel_in_the_search_for_encounters(spark, mo
     monkeypatch.setattr(voyages, "cut_lineage", lambda df: stored.append(df) or store(df))
     assert voyages.vessel_encounters(clean_reports(raw_rows(spark, spread), AT)).count() == 1
     assert 0 < shuffled_rows(stored[-1]._jdf.queryExecution().executedPlan()) < 4 * len(spread)
+
+
+def test_only_what_tracks_and_rules_read_is_stored_to_compare_them(spark, tables, monkeypatch):
+    stored, store = [], jobs.cut_lineage
+    monkeypatch.setattr(jobs, "cut_lineage", lambda df: stored.append(df.columns) or store(df))
+    jobs.rule_disagreement(spark, tables).collect()
+    assert len(stored) == 1 and not {"call_sign", "length", "location_point", "processed_at"} & set(stored[0])
